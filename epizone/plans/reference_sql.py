@@ -267,9 +267,10 @@ SELECT fetch_id, max(fetched_at) AS fetched_at, count(DISTINCT row_no) AS lines,
        count(DISTINCT location) AS locations,
        count(DISTINCT row_no) - count(DISTINCT location) AS twice_listed
 FROM case_reports GROUP BY fetch_id""",
-    "dimension_profile": f"""
-WITH dims AS (SELECT {_INDICATORS} FROM country_indicators),
-long AS (UNPIVOT INCLUDE NULLS dims ON COLUMNS(*) INTO NAME column_name VALUE value)
+    "dimension_profile": "WITH long AS ("
+    + "\nUNION ALL ".join(f"SELECT '{c.strip()}' AS column_name, {c.strip()} AS value "
+                          "FROM country_indicators" for c in _INDICATORS.split(","))
+    + """)
 SELECT column_name, count(value) AS non_null, count(*) - count(value) AS nulls,
        min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value
 FROM long GROUP BY column_name""",
