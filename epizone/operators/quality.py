@@ -56,6 +56,17 @@ def validation_summary(cases: DataFrame, indicators: DataFrame) -> DataFrame:
     return totals.selectExpr(f"stack({len(CHECKS)}, {pairs}) as (check_name, failing)", "rows")
 
 
+def add_close_match(per_name: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Add the stored location equal after trimming, NFC and lower-casing (smallest if several)."""
+    stored = indicators.select("location").where(F.col("location").isNotNull())
+    spellings = stored.select(F.col("location").alias("close_match"),
+                              folded_name("location").alias("_folded"))
+    candidates = per_name.withColumn("_folded", folded_name("location")).join(
+        checked_broadcast(spellings), "_folded", "left")
+    return (candidates.groupBy(*per_name.columns)
+            .agg(F.min("close_match").alias("close_match")))
+
+
 def unmatched_locations(cases: DataFrame, indicators: DataFrame) -> DataFrame:
     """Location texts that equal no indicator location, with volume and a likely spelling.
 
@@ -68,12 +79,7 @@ def unmatched_locations(cases: DataFrame, indicators: DataFrame) -> DataFrame:
         F.max("fetched_at").alias("last_fetched_at"))
     stored = indicators.select("location").where(F.col("location").isNotNull())
     unmatched = per_name.join(checked_broadcast(stored), "location", "left_anti")
-    spellings = stored.select(F.col("location").alias("close_match"),
-                              folded_name("location").alias("_folded"))
-    candidates = unmatched.withColumn("_folded", folded_name("location")).join(
-        checked_broadcast(spellings), "_folded", "left")
-    return (candidates.groupBy("location", "reports", "first_fetched_at", "last_fetched_at")
-            .agg(F.min("close_match").alias("close_match")))
+    return add_close_match(unmatched, indicators)
 
 
 def continent_mismatches(cases: DataFrame, indicators: DataFrame) -> DataFrame:

@@ -402,3 +402,50 @@ def report_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_dir(spark, "report-csv")
     files.csv_write(report, path, single_file=True)
     return files.read_report_csv(spark, path, report.schema)
+
+
+# ---------------------------------------------------------------- keyed merge and refresh
+
+def merge_reports_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case files merged into a table keyed by location, newer report winning.
+
+    All files are merged, then merged again: the second merge changes nothing.
+    """
+    from epizone.plans import ingest
+    from epizone.session import fresh_dir
+
+    cases = tables.read_case_reports(spark, tables_dir)
+    keyed = fresh_dir(spark, "keyed-latest")
+    ingest.merge_into_keyed_table(spark, keyed, cases, version=1)
+    return ingest.merge_into_keyed_table(spark, keyed, cases, version=2)
+
+
+def _refresh_sources(spark: SparkSession, tables_dir: str):
+    from epizone.plans import refresh
+    from epizone.session import table_path
+
+    return refresh.RefreshSources(cases=table_path(tables_dir, "case_reports"),
+                                  cases_format="parquet",
+                                  indicators=tables.read_country_indicators(spark, tables_dir))
+
+
+def refresh_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One scheduled full refresh; returns its step log."""
+    from epizone.plans import refresh
+    from epizone.session import fresh_dir
+
+    run = refresh.RefreshRun(root=fresh_dir(spark, "refresh"))
+    rows = refresh.run_refresh(spark, run, _refresh_sources(spark, tables_dir))
+    return refresh.log_frame(spark, rows)
+
+
+def restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A refresh stopped after the trusted build, then resumed; returns both attempts' logs."""
+    from epizone.plans import refresh
+    from epizone.session import fresh_dir
+
+    run = refresh.RefreshRun(root=fresh_dir(spark, "refresh"))
+    sources = _refresh_sources(spark, tables_dir)
+    first = refresh.run_refresh(spark, run, sources, attempt=1, stop_after="build_trusted")
+    second = refresh.run_refresh(spark, run, sources, attempt=2)
+    return refresh.log_frame(spark, first + second)

@@ -4,19 +4,28 @@ from __future__ import annotations
 
 import pytest
 
-from epizone.plans import queries as q
+from epizone.plans import queries as batch_queries
 from epizone.plans.reference_sql import REFERENCE_SQL
+from epizone.streaming import queries as stream_queries
 from tests.compare import assert_same_rows, duck_rows
 
-# Queries compared here; the others with SQL are compared where their stand-ins are built.
-CHECKED = sorted(name for name in REFERENCE_SQL if hasattr(q, name))
+
+def _query(name):
+    for module in (batch_queries, stream_queries):
+        if hasattr(module, name):
+            return getattr(module, name)
+    return None
+
+
+# Queries with SQL whose inputs are built elsewhere (stand-ins) are compared there.
+CHECKED = sorted(name for name in REFERENCE_SQL if _query(name) is not None)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", CHECKED)
 def test_query_matches_reference_sql(spark, data_root, folder, name):
     tables_dir = f"{data_root}/{folder}"
-    got = getattr(q, name)(spark, tables_dir)
+    got = _query(name)(spark, tables_dir)
     cols, expected = duck_rows(tables_dir, REFERENCE_SQL[name])
     assert got.columns == cols, f"{name}: columns {got.columns} vs {cols}"
     assert_same_rows([tuple(r) for r in got.collect()], expected, name)
