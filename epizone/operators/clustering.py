@@ -60,18 +60,46 @@ class ClusterFit:
     scales: list[float]
 
 
+def weighted_scales(points: DataFrame, features, weight: str = "weight") -> list[float]:
+    """Sample standard deviations of the features over rows given as weighted points."""
+    w = F.col(weight)
+    first = points.agg(F.sum(w).alias("n"),
+                       *[(F.sum(w * F.col(c)) / F.sum(w)).alias(c) for c in features]).first()
+    n = first["n"]
+    if not n or n < 2:
+        return [0.0 for _ in features]
+    spread = points.agg(*[F.sum(w * (F.col(c) - F.lit(first[c])) ** 2).alias(c)
+                          for c in features]).first()
+    return [float((spread[c] / (n - 1)) ** 0.5) for c in features]
+
+
 def kmeans_fit(valid: DataFrame, settings=config.CLUSTERS,
                features=config.CLUSTER_FEATURES) -> ClusterFit | None:
-    """Scale, fit k-means and label every valid row; None when there are too few rows."""
-    if valid.limit(settings.min_rows).count() < settings.min_rows:
-        return None
-    scales = feature_scales(valid, features)
+    """Scale, fit k-means and label every valid row; None when there are too few rows.
+
+    Rows repeating a location share its feature vector, so one map-side aggregate turns
+    the rows into distinct feature vectors weighted by how many rows hold them.  The row
+    count gate, the sample deviations and the fit all run on those weighted points:
+    Lloyd's updates on weighted points equal those on all rows, and the points are
+    bounded by the number of distinct indicator triples, not by the number of reports.
+    Every row is then labelled with its nearest centre in one map-only pass, so equal
+    vectors share a cluster.
+    """
     names = [SCALED_NAMES.get(c, f"{c}_scaled") for c in features]
+    points = valid.groupBy(*features).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    points = points.persist()
+    try:
+        total = points.agg(F.sum("weight")).first()[0] or 0
+        if total < settings.min_rows:
+            return None
+        scales = weighted_scales(points, features)
+        scaled_points = assemble_features(scale_features(points, scales, features, names), names)
+        model = KMeans(k=settings.k, seed=settings.seed, maxIter=settings.max_iter,
+                       tol=settings.tol, featuresCol="features", predictionCol="cluster",
+                       weightCol="weight").fit(scaled_points)
+    finally:
+        points.unpersist()
     scaled = assemble_features(scale_features(valid, scales, features, names), names)
-    scaled = scaled.persist()
-    model = KMeans(k=settings.k, seed=settings.seed, maxIter=settings.max_iter,
-                   tol=settings.tol, featuresCol="features",
-                   predictionCol="cluster").fit(scaled)
     assigned = model.transform(scaled).drop("features")
     return ClusterFit(assigned=assigned, model=model, scales=scales)
 

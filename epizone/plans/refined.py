@@ -140,7 +140,10 @@ def write_reports(spark: SparkSession, trusted: DataFrame, refined_path: str,
     ``output_names`` renames reports (and their folders) on output.
     """
     output_names = output_names or {}
-    source = trusted.persist(StorageLevel.MEMORY_AND_DISK)
+    used = {c for n in names for c in REPORT_INPUTS[n]} | set(config.SUMMARY_MEASURES)
+    used |= set(tie_break) | {"total_deaths_per_million"}
+    source = trusted.select(*[c for c in trusted.columns if c in used])
+    source = source.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         makers = compute_reports(source, tie_break)
         status = []

@@ -70,10 +70,11 @@ def build_trusted(spark: SparkSession, cases_path: str, indicators_path: str,
     with the NULL continent kept; the continent summary is written as Parquet next to it.
     """
     if source_format == "csv":
-        cases = files.csv_scan(spark, cases_path, config.CASE_REPORTS_SCHEMA)
+        cases = files.spread_small_input(files.csv_scan(spark, cases_path, config.CASE_REPORTS_SCHEMA))
         indicators = files.csv_scan(spark, indicators_path, config.INDICATORS_SCHEMA)
     else:
-        cases = spark.read.schema(config.CASE_REPORTS_SCHEMA).parquet(cases_path)
+        cases = files.spread_small_input(
+            spark.read.schema(config.CASE_REPORTS_SCHEMA).parquet(cases_path))
         indicators = spark.read.schema(config.INDICATORS_SCHEMA).parquet(indicators_path)
     rows = latest_trusted_rows(cases, indicators) if latest_only else trusted_rows(cases, indicators)
     files.partitioned_parquet_sink(rows, trusted_path, by="continent")

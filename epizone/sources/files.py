@@ -105,6 +105,19 @@ def partitioned_parquet_sink(df: DataFrame, path: str, by: str = "continent") ->
     return path
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the session has cores.
+
+    A large input is read in many splits already and is returned unchanged (no shuffle).
+    A small file with a single row group is read by one task; spreading it round-robin
+    lets the parsing, joins and partial aggregates after the scan use every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parquet_sink(df: DataFrame, path: str) -> str:
     """Overwrite an unpartitioned Parquet dataset."""
     df.write.mode("overwrite").parquet(path)
