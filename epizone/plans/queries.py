@@ -33,9 +33,10 @@ def trusted_input(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_trusted_input(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trusted rows of the newest report of each location."""
+    """Trusted rows of the newest report of each location, with the columns reports read."""
     return trusted_plan.latest_trusted_rows(tables.read_case_reports(spark, tables_dir),
-                                            tables.read_country_indicators(spark, tables_dir))
+                                            tables.read_country_indicators(spark, tables_dir),
+                                            trusted_plan.REPORT_FACT_COLUMNS)
 
 
 def _empty(spark: SparkSession, ddl: str) -> DataFrame:

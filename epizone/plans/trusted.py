@@ -34,11 +34,25 @@ def trusted_rows(cases: DataFrame, indicators: DataFrame) -> DataFrame:
     dim = indicators.select("location", "continent", *config.INDICATOR_COLUMNS)
     joined = enrich_left_join(clean_cases(cases), dim, on="location")
     rated = joined.withColumn(config.RATE_COLUMN, per_capita_rate("total_cases", "population"))
-    return rated.select(*config.TRUSTED_COLUMNS)
+    return rated.select(*[c for c in config.TRUSTED_COLUMNS if c in rated.columns])
 
 
-def latest_trusted_rows(cases: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Trusted rows of the newest report of each location only."""
+# Case columns that identify a line and order lines by newness.
+LINE_COLUMNS = ("fetch_id", "row_no", "fetched_at", "location")
+# Case columns the refined reports read.
+REPORT_FACT_COLUMNS = ("last_updated_date", "total_cases", "total_deaths",
+                       "total_deaths_per_million")
+
+
+def latest_trusted_rows(cases: DataFrame, indicators: DataFrame,
+                        fact_columns=None) -> DataFrame:
+    """Trusted rows of the newest report of each location only.
+
+    ``fact_columns`` limits the case columns carried through the newest-row pick, so
+    long text such as ``remarks`` is not moved through the shuffle when no report reads it.
+    """
+    if fact_columns is not None:
+        cases = cases.select(*LINE_COLUMNS, *fact_columns)
     return trusted_rows(latest_per_key(cases, "location"), indicators)
 
 
