@@ -36,7 +36,7 @@ def trusted_rows_sql(source: str = "case_reports") -> str:
     """CTEs ``parsed`` and ``trusted`` over a relation with the case report columns."""
     return f"""
 parsed AS (
-  SELECT fetch_id, row_no, fetched_at, location,
+  SELECT fetch_id, row_no, CAST(fetched_at AS TIMESTAMP) AS fetched_at, location,
          {_DATE.format(c='last_updated_date')} AS last_updated_date,
          {_COUNT.format(c='total_cases')} AS total_cases, new_cases,
          {_COUNT.format(c='total_deaths')} AS total_deaths, new_deaths,
@@ -127,7 +127,8 @@ valid AS (SELECT * FROM trusted WHERE human_development_index > 0 AND gdp_per_ca
           AND population_density > 0 AND cases_per_thousand IS NOT NULL)"""
 
 _CASE_COLUMNS = (
-    "fetch_id, row_no, fetched_at, iso_code, continent, location, last_updated_date, "
+    "fetch_id, row_no, CAST(fetched_at AS TIMESTAMP) AS fetched_at, iso_code, continent, "
+    "location, last_updated_date, "
     "total_cases, new_cases, total_deaths, new_deaths, total_cases_per_million, "
     "total_deaths_per_million, remarks"
 )
@@ -217,6 +218,17 @@ LEFT JOIN first_rows fr ON u.location = fr.location
 WHERE u.location IS NULL
    OR u.location IN (SELECT location FROM country_indicators)
    OR u.batch_id > f.b OR u.row_no > fr.r""",
+    "indicator_value_changes": "WITH j AS (SELECT u.*, "
+    + ", ".join(f"d.{c.strip()} AS s_{c.strip()}" for c in ("continent," + _INDICATORS).split(","))
+    + " FROM indicator_updates u JOIN country_indicators d ON u.location = d.location),"
+    + "\nk AS (SELECT batch_id, row_no, location, CAST("
+    + " + ".join(f"CASE WHEN {c.strip()} IS DISTINCT FROM s_{c.strip()} THEN 1 ELSE 0 END"
+                 for c in ("continent," + _INDICATORS).split(","))
+    + " AS INTEGER) AS changed, CASE "
+    + " ".join(f"WHEN {c.strip()} IS DISTINCT FROM s_{c.strip()} THEN '{c.strip()}'"
+               for c in ("continent," + _INDICATORS).split(","))
+    + " END AS first_changed FROM j)"
+    + "\nSELECT batch_id, row_no, location, changed, first_changed FROM k WHERE changed > 0",
     "dedupe_repeated_reports": "WITH " + _LINES + f"\nSELECT {_CASE_COLUMNS} FROM lines",
     "quarantine_bad_reports": "WITH " + _CHECKS + """
 SELECT fetch_id, row_no, location,
@@ -231,8 +243,8 @@ UNION ALL SELECT 'unknown_location', count(*) FILTER (WHERE unknown_location), c
 FROM checks""",
     "unmatched_locations": """
 WITH names AS (
-  SELECT location, count(*) AS reports, min(fetched_at) AS first_fetched_at,
-         max(fetched_at) AS last_fetched_at
+  SELECT location, count(*) AS reports, CAST(min(fetched_at) AS TIMESTAMP) AS first_fetched_at,
+         CAST(max(fetched_at) AS TIMESTAMP) AS last_fetched_at
   FROM case_reports WHERE location NOT IN (SELECT location FROM country_indicators)
   GROUP BY location)
 SELECT n.location, n.reports, n.first_fetched_at, n.last_fetched_at,
@@ -256,13 +268,15 @@ FROM case_reports GROUP BY location""",
     "location_history": f"""
 SELECT location, count(DISTINCT fetch_id) AS files,
        count(DISTINCT (fetch_id, row_no)) AS lines,
-       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+       CAST(min(fetched_at) AS TIMESTAMP) AS first_fetched_at,
+       CAST(max(fetched_at) AS TIMESTAMP) AS last_fetched_at,
        min({_DATE.format(c='last_updated_date')}) AS first_date,
        max({_DATE.format(c='last_updated_date')}) AS last_date,
        max({_COUNT.format(c='total_cases')}) AS max_total_cases
 FROM case_reports GROUP BY location""",
     "fetch_profile": """
-SELECT fetch_id, max(fetched_at) AS fetched_at, count(DISTINCT row_no) AS lines,
+SELECT fetch_id, CAST(max(fetched_at) AS TIMESTAMP) AS fetched_at,
+       count(DISTINCT row_no) AS lines,
        count(*) // count(DISTINCT row_no) AS copies,
        count(DISTINCT location) AS locations,
        count(DISTINCT row_no) - count(DISTINCT location) AS twice_listed
@@ -275,7 +289,7 @@ SELECT column_name, count(value) AS non_null, count(*) - count(value) AS nulls,
        min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value
 FROM long GROUP BY column_name""",
     "late_reports": "WITH " + _LINES + f""",
-dated AS (SELECT fetch_id, row_no, location, fetched_at,
+dated AS (SELECT fetch_id, row_no, location, CAST(fetched_at AS TIMESTAMP) AS fetched_at,
                  {_DATE.format(c='last_updated_date')} AS report_date FROM lines),
 scored AS (
   SELECT *, max(report_date) OVER (PARTITION BY location ORDER BY fetched_at
@@ -285,7 +299,7 @@ scored AS (
 SELECT fetch_id, row_no, location, fetched_at, report_date, newest_before
 FROM scored WHERE report_date < newest_before""",
     "cumulative_regressions": "WITH " + _LINES + f""",
-counted AS (SELECT fetch_id, row_no, location, fetched_at,
+counted AS (SELECT fetch_id, row_no, location, CAST(fetched_at AS TIMESTAMP) AS fetched_at,
                    {_COUNT.format(c='total_cases')} AS total_cases FROM lines),
 ordered AS (
   SELECT *, lag(total_cases) OVER (PARTITION BY location
@@ -295,7 +309,8 @@ SELECT fetch_id, row_no, location, fetched_at, total_cases, previous_cases,
        previous_cases - total_cases AS decrease
 FROM ordered WHERE total_cases < previous_cases""",
     "insert_new_reports": "WITH " + _LINES + f"""
-SELECT {_CASE_COLUMNS} FROM lines WHERE fetched_at >= TIMESTAMPTZ '2025-01-01 00:00:00+00'""",
+SELECT {_CASE_COLUMNS} FROM lines
+WHERE CAST(fetched_at AS TIMESTAMP) >= TIMESTAMP '2025-01-01 00:00:00'""",
     "merge_reports_by_location": "WITH " + LATEST_ROWS_SQL + f"\nSELECT {_CASE_COLUMNS} FROM latest",
     "extract_indicators": f"SELECT location, continent, {_INDICATORS} FROM country_indicators",
 }
@@ -309,8 +324,8 @@ REFERENCE_SQL.update({
     "stream_quarantine_reports": REFERENCE_SQL["quarantine_bad_reports"],
     "stream_unmatched_locations": REFERENCE_SQL["unmatched_locations"],
     "stream_fetch_counts_hourly": """
-SELECT date_trunc('hour', fetched_at) AS window_start,
-       date_trunc('hour', fetched_at) + INTERVAL 1 HOUR AS window_end,
+SELECT date_trunc('hour', CAST(fetched_at AS TIMESTAMP)) AS window_start,
+       date_trunc('hour', CAST(fetched_at AS TIMESTAMP)) + INTERVAL 1 HOUR AS window_end,
        count(DISTINCT (fetch_id, row_no)) AS lines, count(DISTINCT fetch_id) AS files,
        count(DISTINCT location) AS locations
 FROM case_reports GROUP BY 1, 2""",
