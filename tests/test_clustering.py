@@ -105,3 +105,27 @@ def test_summary_and_centres_add_up(spark):
     centres = clustering.cluster_centres(fit.assigned).collect()
     assert sum(r["rows"] for r in centres) == fit.assigned.count()
     assert [r["cluster"] for r in summary] == sorted(r["cluster"] for r in summary)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_segments_of_the_tables_are_a_local_optimum(spark, data_root, folder):
+    from epizone.plans import queries
+
+    trusted = queries.trusted_input(spark, f"{data_root}/{folder}")
+    valid = clustering.valid_cluster_rows(trusted)
+    fit = clustering.kmeans_fit(valid)
+    names = ["hdi_scaled", "gdp_scaled", "density_scaled"]
+    centres = {r["cluster"]: [r[n] for n in names]
+               for r in clustering.cluster_centres(fit.assigned).collect()}
+    assert set(centres) <= {0, 1, 2, 3}
+    own = sum((F.col(n) - F.element_at(F.col("_own"), i + 1)) ** 2 for i, n in enumerate(names))
+    centre_map = F.create_map(*[x for c, v in centres.items()
+                                for x in (F.lit(c), F.array(*[F.lit(float(a)) for a in v]))])
+    dists = [sum((F.col(n) - F.lit(float(v[i]))) ** 2 for i, n in enumerate(names))
+             for v in centres.values()]
+    checked = fit.assigned.withColumn("_own", centre_map[F.col("cluster")]).withColumn(
+        "_gap", own - F.least(*dists) if len(dists) > 1 else F.lit(0.0))
+    total = checked.count()
+    wrong = checked.where(F.col("_gap") > 1e-9).count()
+    assert total == valid.count()
+    assert wrong <= 0.01 * total
