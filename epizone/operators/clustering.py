@@ -117,6 +117,14 @@ def assign_to_centres(df: DataFrame, centres, names=("hdi_scaled", "gdp_scaled",
     return df.withColumn(out, F.array_min(F.array(*dists))["id"].cast("int"))
 
 
+def assign_clusters(scaled: DataFrame, model_or_centres,
+                    names=("hdi_scaled", "gdp_scaled", "density_scaled")) -> DataFrame:
+    """Label scaled rows with their nearest centre, from a fitted model or explicit centres."""
+    if isinstance(model_or_centres, KMeansModel):
+        return model_or_centres.transform(assemble_features(scaled, names)).drop("features")
+    return assign_to_centres(scaled, model_or_centres, names)
+
+
 def clusters_report(assigned: DataFrame) -> DataFrame:
     """The clusters report: identity, cluster and the unscaled indicators."""
     return assigned.select("location", "continent", F.col("cluster").cast("int").alias("cluster"),

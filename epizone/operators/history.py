@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epizone.functions.parsing import parse_count, parse_report_date
-from epizone.operators.dedupe import dedupe_lines
+from epizone.operators.dedupe import dedupe_lines, pick_per_key, report_recency
+from epizone.operators.joins import checked_broadcast
 
 # Width, in seconds, of the time buckets that split a location's timeline.
 BUCKET_SECONDS = 3600
@@ -132,3 +133,25 @@ def cumulative_regressions(cases: DataFrame, bucket_seconds: int = BUCKET_SECOND
             .select("fetch_id", "row_no", "location", "fetched_at", "total_cases",
                     "previous_cases",
                     (F.col("previous_cases") - F.col("total_cases")).alias("decrease")))
+
+
+def daily_new_cases(cases: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Per continent and report date: the daily new cases and deaths of its locations.
+
+    A location's figures for a date are taken from its newest line for that date (later
+    fetch, then greater fetch id, then earlier line), so a re-sent or corrected file
+    replaces rather than adds.  Lines without a valid report date are left out; locations
+    without an indicator row count under a NULL continent.  The newest-line pick is keyed
+    by (location, date), which splits a busy location across its dates.
+    """
+    dated = cases.select("fetch_id", "row_no", "fetched_at", "location", "new_cases",
+                         "new_deaths",
+                         parse_report_date("last_updated_date").alias("report_date"))
+    dated = dated.where(F.col("report_date").isNotNull())
+    newest = pick_per_key(dated, ["location", "report_date"], report_recency(), newest=True)
+    dims = indicators.select("location", "continent")
+    joined = newest.join(checked_broadcast(dims), "location", "left")
+    return joined.groupBy("continent", "report_date").agg(
+        F.count(F.lit(1)).alias("locations"),
+        F.sum("new_cases").alias("new_cases"),
+        F.sum("new_deaths").alias("new_deaths"))

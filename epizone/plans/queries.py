@@ -279,6 +279,12 @@ def cumulative_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.cumulative_regressions(tables.read_case_reports(spark, tables_dir))
 
 
+def daily_new_cases_by_continent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily new cases and deaths per continent, from each location's newest line per date."""
+    return history.daily_new_cases(tables.read_case_reports(spark, tables_dir),
+                                   tables.read_country_indicators(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- report requests
 
 def serve_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -308,6 +308,18 @@ ordered AS (
 SELECT fetch_id, row_no, location, fetched_at, total_cases, previous_cases,
        previous_cases - total_cases AS decrease
 FROM ordered WHERE total_cases < previous_cases""",
+    "daily_new_cases_by_continent": f"""
+WITH dated AS (
+  SELECT *, {_DATE.format(c='last_updated_date')} AS report_date FROM case_reports),
+newest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY location, report_date
+                                 ORDER BY fetched_at DESC, fetch_id DESC, row_no) AS rn
+    FROM dated WHERE report_date IS NOT NULL) WHERE rn = 1)
+SELECT d.continent, n.report_date, count(*) AS locations, sum(n.new_cases) AS new_cases,
+       sum(n.new_deaths) AS new_deaths
+FROM newest n LEFT JOIN country_indicators d ON n.location = d.location
+GROUP BY 1, 2""",
     "insert_new_reports": "WITH " + _LINES + f"""
 SELECT {_CASE_COLUMNS} FROM lines
 WHERE CAST(fetched_at AS TIMESTAMP) >= TIMESTAMP '2025-01-01 00:00:00'""",

@@ -124,6 +124,13 @@ def parquet_sink(df: DataFrame, path: str) -> str:
     return path
 
 
+def csv_report_sink(df: DataFrame, path: str, single_file: bool = True,
+                    ordered: bool = True) -> str:
+    """Overwrite a report folder with CSV text and a header, by default as one file."""
+    csv_write(df, path, single_file=single_file, ordered=ordered)
+    return path
+
+
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a report written by :func:`csv_write` back with its own schema."""
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)

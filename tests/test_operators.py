@@ -115,3 +115,24 @@ def test_insert_if_absent_keeps_repeats_and_rejects_null(spark):
     existing = spark.createDataFrame([("A",)], "location string")
     got = sorted(r["v"] for r in joins.insert_if_absent(incoming, existing).collect())
     assert got == [2, 3, 5]
+
+
+def test_frame_level_wrappers(spark):
+    from epizone.operators import transforms
+
+    df = spark.createDataFrame([("2024/08/4", "99", 5.0, "Asia", "AAA"),
+                                ("2024-08-04", "1000", 0.0, None, None)],
+                               "last_updated_date string, total_cases string, population double, "
+                               "continent string, iso_code string")
+    parsed = transforms.parse_date(df)
+    assert [r[0] for r in parsed.select("last_updated_date").collect()] == [
+        dt.date(2024, 8, 4), None]
+    numbers = transforms.coerce_numeric_columns(parsed, ["total_cases", "missing"])
+    assert numbers.agg(F.max("total_cases")).first()[0] == 1000.0
+    rated = transforms.add_per_capita_rate(numbers)
+    assert [r[0] for r in rated.select("cases_per_thousand").collect()] == [19800.0, None]
+    assert transforms.drop_if_present(df).columns == ["last_updated_date", "total_cases",
+                                                      "population"]
+    picked = transforms.select_available(df, ["total_cases", ("total_deaths", "population")])
+    assert picked.columns == ["total_cases", "population"]
+    assert transforms.filter_not_null(df, ["continent"]).count() == 1
