@@ -95,13 +95,18 @@ def parquet_scan(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def partitioned_parquet_sink(df: DataFrame, path: str, by: str = "continent") -> str:
+def partitioned_parquet_sink(df: DataFrame, path: str, by: str = "continent",
+                             balance_files: bool = False) -> str:
     """Overwrite a Parquet dataset with one folder per value of ``by``; NULL keys are kept.
 
-    There is no shuffle before the write: each task writes its own rows into the folders
-    it touches, so a continent holding most rows does not end up in a single task.
+    By default there is no shuffle before the write: each task writes its own rows into
+    the folders it touches (at most one file per folder per task).  ``balance_files``
+    trades a shuffle for fewer, larger files: rows are hash-distributed on ``by`` with
+    a rebalance hint, and adaptive execution splits a large folder's partition into
+    advisory-sized pieces, so no task receives a whole continent.
     """
-    df.write.mode("overwrite").partitionBy(by).parquet(path)
+    out = df.hint("rebalance", by) if balance_files else df
+    out.write.mode("overwrite").partitionBy(by).parquet(path)
     return path
 
 
