@@ -46,8 +46,15 @@ def _empty(spark: SparkSession, ddl: str) -> DataFrame:
 # ---------------------------------------------------------------- trusted-zone reports
 
 def trusted_continent_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Totals of cases and deaths and the mean rate per continent over all trusted rows."""
-    return trusted_plan.continent_summary(trusted_input(spark, tables_dir))
+    """Totals of cases and deaths and the mean rate per continent over all trusted rows.
+
+    The summary is written as Parquet (replacing any previous one) and read back.
+    """
+    from epizone.session import fresh_dir
+
+    path = fresh_dir(spark, "trusted-summary")
+    files.parquet_sink(trusted_plan.continent_summary(trusted_input(spark, tables_dir)), path)
+    return spark.read.schema(trusted_plan.SUMMARY_SCHEMA).parquet(path)
 
 
 def continent_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,9 +215,19 @@ def dedupe_repeated_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- validation and profiles
 
 def quarantine_bad_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Case lines failing validation, each with the first check it fails."""
-    return quality.quarantine(tables.read_case_reports(spark, tables_dir),
-                              tables.read_country_indicators(spark, tables_dir))
+    """Case lines failing validation, each with the first check it fails.
+
+    The failing lines are written to a quarantine table and the passing lines go on to a
+    trusted load; the quarantine is returned as read back.
+    """
+    from epizone.session import fresh_dir
+
+    quarantine_path = fresh_dir(spark, "quarantine")
+    trusted_plan.validate_and_load(
+        tables.read_case_reports(spark, tables_dir),
+        tables.read_country_indicators(spark, tables_dir),
+        quarantine_path, fresh_dir(spark, "trusted-validated"))
+    return spark.read.schema(trusted_plan.QUARANTINE_SCHEMA).parquet(quarantine_path)
 
 
 def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,9 +260,17 @@ def indicator_value_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_indicator_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Indicator rows a batch load does not store, with the reason."""
-    return quality.rejected_indicator_rows(tables.read_indicator_updates(spark, tables_dir),
-                                           tables.read_country_indicators(spark, tables_dir))
+    """Indicator rows a batch load does not store, with the reason.
+
+    The rows are written to a quarantine table and returned as read back.
+    """
+    from epizone.session import fresh_dir
+
+    path = fresh_dir(spark, "indicator-quarantine")
+    rejected = quality.rejected_indicator_rows(tables.read_indicator_updates(spark, tables_dir),
+                                               tables.read_country_indicators(spark, tables_dir))
+    files.parquet_sink(rejected, path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def reports_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -176,3 +176,27 @@ def build_refined(spark: SparkSession, trusted_path: str, refined_path: str,
     status = write_reports(spark, trusted, refined_path, output_names=output_names)
     return RefinedBuild(spark.createDataFrame(status, STATUS_SCHEMA),
                         [name for name, written, _ in status if not written])
+
+
+def main(argv=None) -> None:
+    """Batch entry point: ``python -m epizone.plans.refined --trusted ... --refined ...``.
+
+    Prints the names of skipped reports, one per line.
+    """
+    import argparse
+
+    from epizone.session import build_session
+
+    parser = argparse.ArgumentParser(description="Trusted zone to the refined reports")
+    parser.add_argument("--trusted", required=True, help="trusted table folder")
+    parser.add_argument("--refined", required=True, help="refined output folder")
+    parser.add_argument("--master", default=None)
+    args = parser.parse_args(argv)
+    spark = build_session(args.master) if args.master else build_session()
+    result = build_refined(spark, args.trusted, args.refined)
+    for name in result.skipped:
+        print(name)
+
+
+if __name__ == "__main__":
+    main()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from epizone import config
 from epizone.functions.parsing import parse_count, parse_report_date, per_capita_rate
+from epizone.operators import quality
 from epizone.operators.dedupe import latest_per_key
 from epizone.operators.joins import enrich_left_join
 from epizone.operators.reports import group_totals
@@ -66,6 +67,23 @@ def read_trusted(spark: SparkSession, path: str) -> DataFrame:
     return files.parquet_scan(spark, path, config.TRUSTED_SCHEMA).select(*config.TRUSTED_COLUMNS)
 
 
+SUMMARY_SCHEMA = config.schema_of(
+    "continent string, total_cases double, total_deaths double, avg_cases_per_thousand double")
+QUARANTINE_SCHEMA = config.schema_of(
+    "fetch_id bigint, row_no bigint, location string, reason string")
+
+
+def validate_and_load(cases: DataFrame, indicators: DataFrame, quarantine_path: str,
+                      trusted_path: str) -> None:
+    """Write failing case lines to the quarantine and load the passing ones as trusted rows.
+
+    Both writes come from one flagged relation; each is a map-only stage over the input.
+    """
+    passing, failing = quality.split_by_validation(cases, indicators)
+    files.parquet_sink(failing.select(*QUARANTINE_SCHEMA.fieldNames()), quarantine_path)
+    files.partitioned_parquet_sink(trusted_rows(passing, indicators), trusted_path, "continent")
+
+
 @dataclass(frozen=True)
 class TrustedBuild:
     """Where a trusted build wrote its table and summary."""
@@ -95,3 +113,27 @@ def build_trusted(spark: SparkSession, cases_path: str, indicators_path: str,
     written = read_trusted(spark, trusted_path)
     files.parquet_sink(continent_summary(written), summary_path)
     return TrustedBuild(trusted_path, summary_path)
+
+
+def main(argv=None) -> None:
+    """Batch entry point: ``python -m epizone.plans.trusted --cases ... --indicators ...``."""
+    import argparse
+
+    from epizone.session import build_session
+
+    parser = argparse.ArgumentParser(description="Raw case and indicator files to the trusted zone")
+    parser.add_argument("--cases", required=True, help="raw case file(s)")
+    parser.add_argument("--indicators", required=True, help="raw indicator snapshot")
+    parser.add_argument("--trusted", required=True, help="trusted table folder")
+    parser.add_argument("--summary", required=True, help="continent summary folder")
+    parser.add_argument("--format", default="csv", choices=("csv", "parquet"))
+    parser.add_argument("--latest-only", action="store_true")
+    parser.add_argument("--master", default=None)
+    args = parser.parse_args(argv)
+    spark = build_session(args.master) if args.master else build_session()
+    build_trusted(spark, args.cases, args.indicators, args.trusted, args.summary,
+                  source_format=args.format, latest_only=args.latest_only)
+
+
+if __name__ == "__main__":
+    main()

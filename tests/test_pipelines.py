@@ -160,3 +160,16 @@ def test_merge_is_order_insensitive_and_idempotent(spark, data_root, tmp_path):
     final = ingest.merge_into_keyed_table(spark, path, rest, version + 1)
     expected = queries.latest_report_per_location(spark, f"{data_root}/sf0.001")
     assert sorted(tuple(r) for r in final.collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_batch_entry_points(spark, data_root, tmp_path, capsys):
+    tables_dir = f"{data_root}/sf0.001"
+    trusted.main(["--cases", f"{tables_dir}/case_reports.parquet",
+                  "--indicators", f"{tables_dir}/country_indicators.parquet",
+                  "--trusted", str(tmp_path / "t"), "--summary", str(tmp_path / "s"),
+                  "--format", "parquet"])
+    assert trusted.read_trusted(spark, str(tmp_path / "t")).count() == \
+        tables.read_case_reports(spark, tables_dir).count()
+    refined.main(["--trusted", str(tmp_path / "t"), "--refined", str(tmp_path / "r")])
+    assert capsys.readouterr().out.strip() == ""
+    assert glob.glob(str(tmp_path / "r" / "advanced" / "clusters" / "part-*"))
