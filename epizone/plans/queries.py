@@ -224,7 +224,7 @@ def quarantine_bad_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     quarantine_path = fresh_dir(spark, "quarantine")
     trusted_plan.validate_and_load(
-        tables.read_case_reports(spark, tables_dir),
+        files.spread_small_input(tables.read_case_reports(spark, tables_dir)),
         tables.read_country_indicators(spark, tables_dir),
         quarantine_path, fresh_dir(spark, "trusted-validated"))
     return spark.read.schema(trusted_plan.QUARANTINE_SCHEMA).parquet(quarantine_path)

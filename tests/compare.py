@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 
 import duckdb
@@ -29,21 +30,22 @@ def _norm(v):
         return "NaN"
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "is_integer") and not isinstance(v, float):
+    if isinstance(v, decimal.Decimal):
         return float(v)
     return v
 
 
 def _key(row):
-    out = []
+    """Exact non-float fields first, then the floats themselves."""
+    exact, floats = [], []
     for v in row:
         if isinstance(v, float):
-            out.append((1, float(f"{v:.6g}")))
+            floats.append(v if not math.isnan(v) else math.inf)
         elif v is None:
-            out.append((0, ""))
+            exact.append((0, ""))
         else:
-            out.append((2, str(v)))
-    return tuple(out)
+            exact.append((2, repr(v)))
+    return tuple(exact), tuple((0, f) if f is not None else (1, 0.0) for f in floats)
 
 
 def _close(a, b):

@@ -29,3 +29,18 @@ def test_query_matches_reference_sql(spark, data_root, folder, name):
     cols, expected = duck_rows(tables_dir, REFERENCE_SQL[name])
     assert got.columns == cols, f"{name}: columns {got.columns} vs {cols}"
     assert_same_rows([tuple(r) for r in got.collect()], expected, name)
+
+
+@pytest.mark.parametrize("name", ["build_trusted", "correlation_analysis", "late_reports",
+                                  "numeric_summary_latest", "quarantine_bad_reports",
+                                  "unmatched_locations"])
+def test_same_rows_with_ansi_off(spark, data_root, name):
+    tables_dir = f"{data_root}/odd"
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        got = [tuple(r) for r in _query(name)(spark, tables_dir).collect()]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    _, expected = duck_rows(tables_dir, REFERENCE_SQL[name])
+    assert_same_rows(got, expected, name)
