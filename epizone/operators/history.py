@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epizone.functions.parsing import parse_count, parse_report_date
-from epizone.operators.dedupe import dedupe_lines, pick_per_key, report_recency
+from epizone.operators.dedupe import pick_per_key, report_recency
 from epizone.operators.joins import checked_broadcast
 
 # Width, in seconds, of the time buckets that split a location's timeline.
@@ -25,6 +25,15 @@ def _bucket(ts: str = "fetched_at", seconds: int = BUCKET_SECONDS):
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(seconds * 1_000_000)).cast("long")
 
 
+def distinct_lines(cases: DataFrame, *values) -> DataFrame:
+    """One row per line (fetch_id, row_no) with its location, fetch time and ``values``.
+
+    Lines sharing a key are copies, so a plain ``distinct`` over the projected columns
+    keeps one per key; it is a hash aggregate on the keys, combined map-side.
+    """
+    return cases.select("fetch_id", "row_no", "location", "fetched_at", *values).distinct()
+
+
 def reports_per_location(cases: DataFrame) -> DataFrame:
     """Lines per location text and their share of all lines."""
     total = cases.count()
@@ -55,9 +64,9 @@ def location_history(cases: DataFrame) -> DataFrame:
 
 def fetch_profile(cases: DataFrame) -> DataFrame:
     """Per fetched file: fetch time, lines, times loaded, locations and twice-listed lines."""
-    per_line = cases.groupBy("fetch_id", "row_no").agg(
-        F.count(F.lit(1)).alias("n"), F.max("fetched_at").alias("fetched_at"),
-        F.any_value("location").alias("location"))
+    # Copies of a line share every value, so grouping on them all keeps one row per line.
+    per_line = cases.groupBy("fetch_id", "row_no", "location", "fetched_at").agg(
+        F.count(F.lit(1)).alias("n"))
     per_file = per_line.groupBy("fetch_id").agg(
         F.max("fetched_at").alias("fetched_at"),
         F.count(F.lit(1)).alias("lines"),
@@ -87,9 +96,7 @@ def late_reports(cases: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> Data
     the greatest of (a) the running maximum over earlier buckets and (b) the running
     maximum inside the line's own bucket over strictly earlier fetch times.
     """
-    lines = dedupe_lines(cases).select(
-        "fetch_id", "row_no", "location", "fetched_at",
-        parse_report_date("last_updated_date").alias("report_date"))
+    lines = distinct_lines(cases, parse_report_date("last_updated_date").alias("report_date"))
     dated = lines.where(F.col("report_date").isNotNull()).withColumn(
         "_bucket", _bucket("fetched_at", bucket_seconds)).withColumn(
         "_t", F.unix_micros("fetched_at"))
@@ -114,9 +121,7 @@ def cumulative_regressions(cases: DataFrame, bucket_seconds: int = BUCKET_SECOND
     The previous line is the one before it inside its bucket, or for a bucket's first line
     the last line of the nearest earlier non-empty bucket of the location.
     """
-    lines = dedupe_lines(cases).select(
-        "fetch_id", "row_no", "location", "fetched_at",
-        parse_count("total_cases").alias("total_cases"))
+    lines = distinct_lines(cases, parse_count("total_cases").alias("total_cases"))
     counted = lines.where(F.col("total_cases").isNotNull()).withColumn(
         "_bucket", _bucket("fetched_at", bucket_seconds))
     order = ["fetched_at", "fetch_id", "row_no"]
