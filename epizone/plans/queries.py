@@ -8,19 +8,23 @@ session's shared working folder (``spark.checkpoint.dir``) and return what they
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epizone import config
 from epizone.functions.bands import hdi_band
+from epizone.functions.records import json_records
 from epizone.operators import clustering, history, quality, reports
-from epizone.operators import requests as requests_ops
 from epizone.operators import dedupe as dedupe_ops
+from epizone.operators import requests as requests_ops
 from epizone.operators.dedupe import dedupe_lines, latest_per_key
 from epizone.operators.joins import insert_if_absent as insert_absent_rows
-from epizone.functions.records import json_records
+from epizone.plans import ingest, refresh
 from epizone.plans import refined as refined_plan
 from epizone.plans import trusted as trusted_plan
+from epizone.session import fresh_dir, table_path
 from epizone.sources import catalog, files, tables
 
 
@@ -50,8 +54,6 @@ def trusted_continent_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 
     The summary is written as Parquet (replacing any previous one) and read back.
     """
-    from epizone.session import fresh_dir
-
     path = fresh_dir(spark, "trusted-summary")
     files.parquet_sink(trusted_plan.continent_summary(trusted_input(spark, tables_dir)), path)
     return spark.read.schema(trusted_plan.SUMMARY_SCHEMA).parquet(path)
@@ -220,8 +222,6 @@ def quarantine_bad_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     The failing lines are written to a quarantine table and the passing lines go on to a
     trusted load; the quarantine is returned as read back.
     """
-    from epizone.session import fresh_dir
-
     quarantine_path = fresh_dir(spark, "quarantine")
     trusted_plan.validate_and_load(
         files.spread_small_input(tables.read_case_reports(spark, tables_dir)),
@@ -264,8 +264,6 @@ def rejected_indicator_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The rows are written to a quarantine table and returned as read back.
     """
-    from epizone.session import fresh_dir
-
     path = fresh_dir(spark, "indicator-quarantine")
     rejected = quality.rejected_indicator_rows(tables.read_indicator_updates(spark, tables_dir),
                                                tables.read_country_indicators(spark, tables_dir))
@@ -330,8 +328,6 @@ def rejected_request_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- pipelines and sinks
 
 def _build_trusted(spark: SparkSession, tables_dir: str, latest_only: bool = False):
-    from epizone.session import fresh_dir, table_path
-
     return trusted_plan.build_trusted(
         spark, table_path(tables_dir, "case_reports"), table_path(tables_dir, "country_indicators"),
         fresh_dir(spark, "trusted"), fresh_dir(spark, "trusted-summary"),
@@ -358,8 +354,6 @@ def trusted_partition_readback(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def _build_refined(spark: SparkSession, tables_dir: str, latest_only: bool = False):
-    from epizone.session import fresh_dir
-
     build = _build_trusted(spark, tables_dir, latest_only=latest_only)
     refined_path = fresh_dir(spark, "refined")
     names = refined_plan.LATEST_REPORT_NAMES if latest_only else None
@@ -381,8 +375,6 @@ def build_refined_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _register(spark: SparkSession, tables_dir: str):
-    import uuid
-
     result, refined_path = _build_refined(spark, tables_dir)
     database = f"epizone_reports_{uuid.uuid4().hex[:8]}"
     written = [r["report"] for r in result.status.where("written").collect()]
@@ -416,8 +408,6 @@ def fetch_report(spark: SparkSession, tables_dir: str, name: str = "clusters") -
 
 def report_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top_countries report rendered as JSON records with every value as text."""
-    from epizone.session import fresh_dir
-
     refined_path = fresh_dir(spark, "refined")
     trusted = trusted_input(spark, tables_dir)
     refined_plan.write_reports(spark, trusted, refined_path, names=("top_countries",))
@@ -428,8 +418,6 @@ def report_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The location band report written as one CSV file and read back unchanged."""
-    from epizone.session import fresh_dir
-
     report = hdi_band_of_locations(spark, tables_dir)
     path = fresh_dir(spark, "report-csv")
     files.csv_write(report, path, single_file=True)
@@ -443,9 +431,6 @@ def merge_reports_by_location(spark: SparkSession, tables_dir: str) -> DataFrame
 
     All files are merged, then merged again: the second merge changes nothing.
     """
-    from epizone.plans import ingest
-    from epizone.session import fresh_dir
-
     cases = tables.read_case_reports(spark, tables_dir)
     keyed = fresh_dir(spark, "keyed-latest")
     ingest.merge_into_keyed_table(spark, keyed, cases, version=1)
@@ -453,9 +438,6 @@ def merge_reports_by_location(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _refresh_sources(spark: SparkSession, tables_dir: str):
-    from epizone.plans import refresh
-    from epizone.session import table_path
-
     return refresh.RefreshSources(cases=table_path(tables_dir, "case_reports"),
                                   cases_format="parquet",
                                   indicators=tables.read_country_indicators(spark, tables_dir))
@@ -463,9 +445,6 @@ def _refresh_sources(spark: SparkSession, tables_dir: str):
 
 def refresh_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One scheduled full refresh; returns its step log."""
-    from epizone.plans import refresh
-    from epizone.session import fresh_dir
-
     run = refresh.RefreshRun(root=fresh_dir(spark, "refresh"))
     rows = refresh.run_refresh(spark, run, _refresh_sources(spark, tables_dir))
     return refresh.log_frame(spark, rows)
@@ -473,9 +452,6 @@ def refresh_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A refresh stopped after the trusted build, then resumed; returns both attempts' logs."""
-    from epizone.plans import refresh
-    from epizone.session import fresh_dir
-
     run = refresh.RefreshRun(root=fresh_dir(spark, "refresh"))
     sources = _refresh_sources(spark, tables_dir)
     first = refresh.run_refresh(spark, run, sources, attempt=1, stop_after="build_trusted")
