@@ -39,3 +39,9 @@ def per_capita_rate(numerator: str | Column, denominator: str | Column,
                     scale: float = 1000.0) -> Column:
     """numerator / denominator × scale; NULL for a NULL input or a zero denominator."""
     return F.try_divide(_col(numerator), _col(denominator)) * F.lit(scale)
+
+
+def utc_hour(c: str | Column) -> Column:
+    """Start of the UTC clock hour of a timestamp, whatever the session time zone."""
+    micros = F.unix_micros(_col(c))
+    return F.timestamp_micros(F.floor(micros / F.lit(3_600_000_000)) * F.lit(3_600_000_000))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epizone.functions.parsing import utc_hour
 from epizone.operators import quality
 from epizone.operators.dedupe import report_recency
 from epizone.operators.joins import match_flag
@@ -69,7 +70,7 @@ def start_dedupe_reports(cases, out_path: str, checkpoint: str):
 
 def start_fetch_counts_hourly(cases, counts_path: str, checkpoint: str):
     """Hourly distinct lines, files and locations by fetch time, late files in their hour."""
-    timed = (cases.withColumn("hour", F.date_trunc("hour", "fetched_at"))
+    timed = (cases.withColumn("hour", utc_hour("fetched_at"))
              .withWatermark("hour", HOURLY_LATENESS))
     lines = timed.dropDuplicates(["hour", "fetch_id", "row_no"]).select(
         "hour", F.lit("lines").alias("kind"))

@@ -80,3 +80,17 @@ def test_json_records_keep_nulls_and_text(spark):
     assert records[0]["location"] == 'Saint "Q", Ré' and records[0]["continent"] is None
     assert float(records[0]["total_cases"]) == 41128772.0
     assert records[1]["population"] is None and records[1]["location"] == "O'Brien"
+
+
+def test_utc_hour_ignores_session_time_zone(spark):
+    from epizone.functions.parsing import utc_hour
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 1, 13, 59, 59, 999999),)], "t timestamp")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        got = df.select(F.unix_seconds(utc_hour("t"))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    expected = df.select(F.unix_seconds("t")).first()[0] // 3600 * 3600
+    assert got == expected

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from epizone import config
+from epizone.functions.parsing import utc_hour
 from epizone.operators import dedupe, quality, requests
 from epizone.plans.trusted import continent_summary, latest_trusted_rows, read_trusted, trusted_rows
 from epizone.sources import tables
@@ -115,7 +116,7 @@ def test_hourly_counts_resume(spark, feed, tmp_path):
     _feed_in_two_runs(spark, pieces, src,
                       lambda: _run(jobs.start_fetch_counts_hourly, _stream(spark, src), out, ck))
     got = core.read_last_batch(spark, out, stream_queries.HOURLY_SCHEMA)
-    hour = F.date_trunc("hour", "fetched_at")
+    hour = utc_hour("fetched_at")
     expected = cases.groupBy(hour.alias("window_start")).agg(
         F.countDistinct("fetch_id", "row_no").alias("lines"),
         F.countDistinct("fetch_id").alias("files"),
