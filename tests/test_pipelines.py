@@ -173,3 +173,30 @@ def test_batch_entry_points(spark, data_root, tmp_path, capsys):
     refined.main(["--trusted", str(tmp_path / "t"), "--refined", str(tmp_path / "r")])
     assert capsys.readouterr().out.strip() == ""
     assert glob.glob(str(tmp_path / "r" / "advanced" / "clusters" / "part-*"))
+
+
+def test_json_records_parse_back_to_the_report(spark, data_root):
+    import json
+
+    tables_dir = f"{data_root}/odd"
+    records = [json.loads(r["record"]) for r in queries.report_json_records(spark, tables_dir).collect()]
+    report = queries.top_countries(spark, tables_dir).collect()
+    assert all(list(rec) == ["location", "continent", "total_cases", "population",
+                             "cases_per_thousand"] for rec in records)
+
+    def back(rec):
+        def num(v):
+            return None if v is None else float(v)
+        return (rec["location"], rec["continent"], num(rec["total_cases"]),
+                num(rec["population"]), num(rec["cases_per_thousand"]))
+
+    assert sorted(map(back, records), key=repr) == sorted((tuple(r) for r in report), key=repr)
+
+
+def test_registered_tables_have_the_report_widths(spark, data_root):
+    got = {r["table_name"]: (r["columns"], r["rows"])
+           for r in queries.register_report_tables(spark, f"{data_root}/sf0.001").collect()}
+    widths = {"continent_stats": 2, "numeric_summary": 9, "top_countries": 5,
+              "correlation_analysis": 7, "hdi_analysis": 4, "clusters": 6, "cluster_summary": 6}
+    assert {k: v[0] for k, v in got.items()} == widths
+    assert got["numeric_summary"][1] == 1 and got["top_countries"][1] == 10
