@@ -1,8 +1,7 @@
 """Trusted to refined: compute and write the seven reports, and name those skipped.
 
-The trusted table is read once with its declared schema, projected to the columns the
-reports use and persisted; each report is then one small aggregate written as a single
-CSV file.  A report is skipped, keeping its previous files, when a column it reads is
+The trusted table is read with its declared schema; each report is one small aggregate
+over the few Parquet columns it reads, written as a single CSV file.  A report is skipped, keeping its previous files, when a column it reads is
 missing; the two cluster reports are skipped together when too few rows are valid.
 """
 
@@ -10,7 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -140,27 +138,22 @@ def write_reports(spark: SparkSession, trusted: DataFrame, refined_path: str,
     ``output_names`` renames reports (and their folders) on output.
     """
     output_names = output_names or {}
-    used = {c for n in names for c in REPORT_INPUTS[n]} | set(config.SUMMARY_MEASURES)
-    used |= set(tie_break) | {"total_deaths_per_million"}
-    source = trusted.select(*[c for c in trusted.columns if c in used])
-    source = source.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        makers = compute_reports(source, tie_break)
-        status = []
-        for name in names:
-            out_name = output_names.get(name, name)
-            maker = makers.get(name)
-            df = maker() if maker else None
-            if df is None:
-                status.append((out_name, False, None))
-                continue
-            path = report_path(refined_path, name, out_name)
-            files.csv_write(df, path, single_file=True, ordered=name in ORDERED_REPORTS)
-            written = files.read_report_csv(spark, path, df.schema).count()
-            status.append((out_name, True, written))
-        return status
-    finally:
-        source.unpersist()
+    # No cache: each report scans only the Parquet columns it reads, which at scale is
+    # cheaper than materialising every column any report uses.
+    makers = compute_reports(trusted, tie_break)
+    status = []
+    for name in names:
+        out_name = output_names.get(name, name)
+        maker = makers.get(name)
+        df = maker() if maker else None
+        if df is None:
+            status.append((out_name, False, None))
+            continue
+        path = report_path(refined_path, name, out_name)
+        files.csv_write(df, path, single_file=True, ordered=name in ORDERED_REPORTS)
+        written = files.read_report_csv(spark, path, df.schema).count()
+        status.append((out_name, True, written))
+    return status
 
 
 def build_refined(spark: SparkSession, trusted_path: str, refined_path: str,
