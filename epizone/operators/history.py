@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epizone.functions.parsing import parse_count, parse_report_date
+from epizone.functions.parsing import parse_count, parse_report_date, per_capita_rate
 from epizone.operators.dedupe import pick_per_key, report_recency
 from epizone.operators.joins import checked_broadcast
 
@@ -140,6 +140,33 @@ def cumulative_regressions(cases: DataFrame, bucket_seconds: int = BUCKET_SECOND
                     (F.col("previous_cases") - F.col("total_cases")).alias("decrease")))
 
 
+def newest_per_location_day(cases: DataFrame, *columns: str) -> DataFrame:
+    """Per (location, valid report date): the newest line's ``columns``.
+
+    Newest means later fetch, then greater fetch id, then earlier line, so a re-sent or
+    corrected file replaces the figures it repeats.  The pick is keyed by (location,
+    date), which splits a busy location across its dates, and combines map-side.
+    """
+    dated = cases.select("fetch_id", "row_no", "fetched_at", "location", *columns,
+                         parse_report_date("last_updated_date").alias("report_date"))
+    dated = dated.where(F.col("report_date").isNotNull())
+    return pick_per_key(dated, ["location", "report_date"], report_recency(), newest=True)
+
+
+def cases_per_thousand_history(cases: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Per matched location and report date: cumulative cases and cases per thousand.
+
+    Figures come from the location's newest line for that date; the population is the
+    indicator table's, and a zero or missing population gives a NULL rate.
+    """
+    newest = newest_per_location_day(cases, "total_cases").withColumn(
+        "total_cases", parse_count("total_cases"))
+    dims = indicators.select("location", "continent", "population")
+    joined = newest.join(checked_broadcast(dims), "location", "inner")
+    return joined.select("location", "continent", "report_date", "total_cases",
+                         per_capita_rate("total_cases", "population").alias("cases_per_thousand"))
+
+
 def daily_new_cases(cases: DataFrame, indicators: DataFrame) -> DataFrame:
     """Per continent and report date: the daily new cases and deaths of its locations.
 
@@ -149,11 +176,7 @@ def daily_new_cases(cases: DataFrame, indicators: DataFrame) -> DataFrame:
     without an indicator row count under a NULL continent.  The newest-line pick is keyed
     by (location, date), which splits a busy location across its dates.
     """
-    dated = cases.select("fetch_id", "row_no", "fetched_at", "location", "new_cases",
-                         "new_deaths",
-                         parse_report_date("last_updated_date").alias("report_date"))
-    dated = dated.where(F.col("report_date").isNotNull())
-    newest = pick_per_key(dated, ["location", "report_date"], report_recency(), newest=True)
+    newest = newest_per_location_day(cases, "new_cases", "new_deaths")
     dims = indicators.select("location", "continent")
     joined = newest.join(checked_broadcast(dims), "location", "left")
     return joined.groupBy("continent", "report_date").agg(

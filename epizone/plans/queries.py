@@ -308,6 +308,12 @@ def daily_new_cases_by_continent(spark: SparkSession, tables_dir: str) -> DataFr
                                    tables.read_country_indicators(spark, tables_dir))
 
 
+def cases_per_thousand_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily series of cumulative cases and cases per thousand for each matched location."""
+    return history.cases_per_thousand_history(tables.read_case_reports(spark, tables_dir),
+                                              tables.read_country_indicators(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- report requests
 
 def serve_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -320,6 +320,18 @@ SELECT d.continent, n.report_date, count(*) AS locations, sum(n.new_cases) AS ne
        sum(n.new_deaths) AS new_deaths
 FROM newest n LEFT JOIN country_indicators d ON n.location = d.location
 GROUP BY 1, 2""",
+    "cases_per_thousand_history": f"""
+WITH dated AS (
+  SELECT *, {_DATE.format(c='last_updated_date')} AS report_date FROM case_reports),
+newest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY location, report_date
+                                 ORDER BY fetched_at DESC, fetch_id DESC, row_no) AS rn
+    FROM dated WHERE report_date IS NOT NULL) WHERE rn = 1)
+SELECT n.location, d.continent, n.report_date, {_COUNT.format(c='n.total_cases')} AS total_cases,
+       CASE WHEN d.population <> 0
+            THEN {_COUNT.format(c='n.total_cases')} / d.population * 1000 END AS cases_per_thousand
+FROM newest n JOIN country_indicators d ON n.location = d.location""",
     "insert_new_reports": "WITH " + _LINES + f"""
 SELECT {_CASE_COLUMNS} FROM lines
 WHERE CAST(fetched_at AS TIMESTAMP) >= TIMESTAMP '2025-01-01 00:00:00'""",
