@@ -16,7 +16,7 @@ from epizone.operators.dedupe import report_recency
 from epizone.operators.joins import match_flag
 from epizone.operators.requests import serve_requests
 from epizone.plans.trusted import continent_summary, trusted_rows
-from epizone.streaming.core import write_batch
+from epizone.sources.versions import write_batch
 
 # Event-time lateness accepted by the hourly counts: files up to ten days late (and the
 # hour they fall in) still count in their own hour.

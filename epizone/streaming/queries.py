@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epizone import config
 from epizone.plans.trusted import read_trusted
 from epizone.session import fresh_dir, table_path
-from epizone.sources import tables
+from epizone.sources import tables, versions
 from epizone.streaming import core, jobs
 
 LATEST_SCHEMA = config.CASE_REPORTS_SCHEMA
@@ -45,7 +45,7 @@ def stream_latest_per_location(spark: SparkSession, tables_dir: str) -> DataFram
     """The keyed table of the newest report per location after the whole stream."""
     out, ck = fresh_dir(spark, "stream-latest"), fresh_dir(spark, "ck-latest")
     core.run_to_end(jobs.start_latest_per_location(_cases(spark, tables_dir), out, ck))
-    return core.read_last_batch(spark, out, LATEST_SCHEMA)
+    return versions.read_last_batch(spark, out, LATEST_SCHEMA)
 
 
 def stream_continent_totals_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def stream_continent_totals_latest(spark: SparkSession, tables_dir: str) -> Data
     out, ck = fresh_dir(spark, "stream-totals"), fresh_dir(spark, "ck-totals")
     core.run_to_end(jobs.start_continent_totals_latest(
         _cases(spark, tables_dir), tables.read_country_indicators(spark, tables_dir), out, ck))
-    return core.read_last_batch(spark, out, TOTALS_SCHEMA)
+    return versions.read_last_batch(spark, out, TOTALS_SCHEMA)
 
 
 def stream_dedupe_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def stream_fetch_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFram
     """Hourly counts of lines, files and locations after the whole stream."""
     out, ck = fresh_dir(spark, "stream-hourly"), fresh_dir(spark, "ck-hourly")
     core.run_to_end(jobs.start_fetch_counts_hourly(_cases(spark, tables_dir), out, ck))
-    return core.read_last_batch(spark, out, HOURLY_SCHEMA)
+    return versions.read_last_batch(spark, out, HOURLY_SCHEMA)
 
 
 def stream_quarantine_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def stream_quarantine_reports(spark: SparkSession, tables_dir: str) -> DataFrame
     core.run_to_end(jobs.start_quarantine_reports(
         _cases(spark, tables_dir), tables.read_country_indicators(spark, tables_dir),
         quarantine, passed, ck))
-    return core.read_all_batches(spark, quarantine, QUARANTINE_SCHEMA)
+    return versions.read_all_batches(spark, quarantine, QUARANTINE_SCHEMA)
 
 
 def stream_unmatched_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def stream_unmatched_locations(spark: SparkSession, tables_dir: str) -> DataFram
     out, ck = fresh_dir(spark, "stream-unmatched"), fresh_dir(spark, "ck-unmatched")
     core.run_to_end(jobs.start_unmatched_locations(
         _cases(spark, tables_dir), tables.read_country_indicators(spark, tables_dir), out, ck))
-    return core.read_last_batch(spark, out, UNMATCHED_SCHEMA)
+    return versions.read_last_batch(spark, out, UNMATCHED_SCHEMA)
 
 
 def stream_serve_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

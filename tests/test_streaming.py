@@ -10,7 +10,7 @@ from epizone import config
 from epizone.functions.parsing import utc_hour
 from epizone.operators import dedupe, quality, requests
 from epizone.plans.trusted import continent_summary, latest_trusted_rows, read_trusted, trusted_rows
-from epizone.sources import tables
+from epizone.sources import tables, versions
 from epizone.streaming import core, jobs, queries as stream_queries
 from tests.compare import assert_same_rows
 
@@ -75,10 +75,10 @@ def test_latest_and_totals_resume(spark, feed, tmp_path):
         _run(jobs.start_continent_totals_latest, _stream(spark, src), dims, totals, ck2)
 
     _feed_in_two_runs(spark, pieces, src, run)
-    got = core.read_last_batch(spark, latest, config.CASE_REPORTS_SCHEMA)
+    got = versions.read_last_batch(spark, latest, config.CASE_REPORTS_SCHEMA)
     assert_same_rows([tuple(r) for r in got.collect()],
                      [tuple(r) for r in dedupe.latest_per_key(cases).collect()], "latest")
-    got_totals = core.read_last_batch(spark, totals, stream_queries.TOTALS_SCHEMA)
+    got_totals = versions.read_last_batch(spark, totals, stream_queries.TOTALS_SCHEMA)
     expected = continent_summary(latest_trusted_rows(cases, dims))
     assert_same_rows([tuple(r) for r in got_totals.collect()],
                      [tuple(r) for r in expected.collect()], "totals")
@@ -101,10 +101,10 @@ def test_dedupe_quarantine_unmatched_resume(spark, feed, tmp_path):
     assert_same_rows([tuple(r) for r in got.collect()],
                      [tuple(r) for r in dedupe.dedupe_lines(cases).collect()], "dedupe")
     fed = cases.unionByName(pieces[1])
-    got_q = core.read_all_batches(spark, paths["quar"], stream_queries.QUARANTINE_SCHEMA)
+    got_q = versions.read_all_batches(spark, paths["quar"], stream_queries.QUARANTINE_SCHEMA)
     assert_same_rows([tuple(r) for r in got_q.collect()],
                      [tuple(r) for r in quality.quarantine(fed, dims).collect()], "quarantine")
-    got_u = core.read_last_batch(spark, paths["unm"], stream_queries.UNMATCHED_SCHEMA)
+    got_u = versions.read_last_batch(spark, paths["unm"], stream_queries.UNMATCHED_SCHEMA)
     assert_same_rows([tuple(r) for r in got_u.collect()],
                      [tuple(r) for r in quality.unmatched_locations(fed, dims).collect()],
                      "unmatched")
@@ -115,7 +115,7 @@ def test_hourly_counts_resume(spark, feed, tmp_path):
     src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
     _feed_in_two_runs(spark, pieces, src,
                       lambda: _run(jobs.start_fetch_counts_hourly, _stream(spark, src), out, ck))
-    got = core.read_last_batch(spark, out, stream_queries.HOURLY_SCHEMA)
+    got = versions.read_last_batch(spark, out, stream_queries.HOURLY_SCHEMA)
     hour = utc_hour("fetched_at")
     expected = cases.groupBy(hour.alias("window_start")).agg(
         F.countDistinct("fetch_id", "row_no").alias("lines"),
