@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epizone.operators.joins import checked_broadcast
+from epizone.session import work_root
+
 
 def pick_per_key(df: DataFrame, key, order: Column, newest: bool) -> DataFrame:
     """One row per key: the one with the greatest (``newest``) or smallest ``order``."""
@@ -33,8 +36,21 @@ def report_recency(fetched_at: str = "fetched_at", fetch_id: str = "fetch_id",
 
 
 def latest_per_key(df: DataFrame, key: str = "location") -> DataFrame:
-    """Per key, the newest report row (see :func:`report_recency`)."""
-    return pick_per_key(df, key, report_recency(), newest=True)
+    """Per key, the newest report row (see :func:`report_recency`).
+
+    First a narrow hash aggregate finds each key's latest fetch time; it has one row per
+    key and is checkpointed to the shared folder, so its size check and its broadcast
+    read it once.  A broadcast join then keeps only the lines at that time (one file's
+    worth per key), and the full tie-break runs on those few rows.  No step sorts or
+    shuffles the whole feed, and a key holding most lines adds no work to any one task.
+    """
+    work_root(df.sparkSession)
+    when = F.coalesce(F.unix_micros(F.col("fetched_at")), F.lit(-(2 ** 62)))
+    newest = (df.groupBy(F.col(key).alias("_key")).agg(F.max(when).alias("_newest"))
+              .checkpoint(eager=True))
+    picked = df.join(checked_broadcast(newest), F.col(key).eqNullSafe(F.col("_key")))
+    candidates = picked.where(when == F.col("_newest")).select(*df.columns)
+    return pick_per_key(candidates, key, report_recency(), newest=True)
 
 
 def dedupe_lines(df: DataFrame, keys=("fetch_id", "row_no")) -> DataFrame:
