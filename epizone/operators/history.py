@@ -183,3 +183,27 @@ def daily_new_cases(cases: DataFrame, indicators: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("locations"),
         F.sum("new_cases").alias("new_cases"),
         F.sum("new_deaths").alias("new_deaths"))
+
+
+def stale_locations(cases: DataFrame, indicators: DataFrame, max_lag_days: int = 7) -> DataFrame:
+    """Matched locations whose newest report date lags the feed's newest fetch day.
+
+    lag_days = (UTC date of the newest fetch in the whole feed) - (the location's newest
+    valid report date).  Locations with a lag above ``max_lag_days`` are returned, with
+    their line count and newest fetch time; a location with no valid date at all has a
+    NULL report date and is returned too.  The feed's newest fetch is one scalar.
+    """
+    newest_micros = cases.agg(F.max(F.unix_micros("fetched_at"))).first()[0]
+    if newest_micros is None:
+        return cases.sparkSession.createDataFrame(
+            [], "location string, last_report_date date, last_fetched_at timestamp, "
+                "reports bigint, lag_days int")
+    feed_day = F.date_from_unix_date(F.lit(newest_micros // 86_400_000_000).cast("int"))
+    per_name = cases.groupBy("location").agg(
+        F.max(parse_report_date("last_updated_date")).alias("last_report_date"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.count(F.lit(1)).alias("reports"))
+    stored = indicators.select("location").where(F.col("location").isNotNull())
+    matched = per_name.join(checked_broadcast(stored), "location", "left_semi")
+    return (matched.withColumn("lag_days", F.datediff(feed_day, F.col("last_report_date")))
+            .where(F.col("lag_days").isNull() | (F.col("lag_days") > max_lag_days)))

@@ -314,6 +314,12 @@ def cases_per_thousand_history(spark: SparkSession, tables_dir: str) -> DataFram
                                               tables.read_country_indicators(spark, tables_dir))
 
 
+def stale_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched locations whose newest report date is over a week behind the feed."""
+    return history.stale_locations(tables.read_case_reports(spark, tables_dir),
+                                   tables.read_country_indicators(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- report requests
 
 def serve_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -332,6 +332,17 @@ SELECT n.location, d.continent, n.report_date, {_COUNT.format(c='n.total_cases')
        CASE WHEN d.population <> 0
             THEN {_COUNT.format(c='n.total_cases')} / d.population * 1000 END AS cases_per_thousand
 FROM newest n JOIN country_indicators d ON n.location = d.location""",
+    "stale_locations": f"""
+WITH feed AS (SELECT CAST(max(CAST(fetched_at AS TIMESTAMP)) AS DATE) AS day FROM case_reports),
+per_name AS (
+  SELECT location, max({_DATE.format(c='last_updated_date')}) AS last_report_date,
+         CAST(max(fetched_at) AS TIMESTAMP) AS last_fetched_at, count(*) AS reports
+  FROM case_reports WHERE location IN (SELECT location FROM country_indicators)
+  GROUP BY location)
+SELECT p.location, p.last_report_date, p.last_fetched_at, p.reports,
+       CAST(date_diff('day', p.last_report_date, f.day) AS INTEGER) AS lag_days
+FROM per_name p, feed f
+WHERE p.last_report_date IS NULL OR date_diff('day', p.last_report_date, f.day) > 7""",
     "insert_new_reports": "WITH " + _LINES + f"""
 SELECT {_CASE_COLUMNS} FROM lines
 WHERE CAST(fetched_at AS TIMESTAMP) >= TIMESTAMP '2025-01-01 00:00:00'""",

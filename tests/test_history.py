@@ -10,6 +10,8 @@ from epizone.operators import history
 
 
 def _timeline(spark):
+    # A made-up feed: random fetch times, dates that are sometimes weeks old or malformed,
+    # falling counts, repeated files, and a location holding most lines.
     rng = random.Random(7)
     base = dt.datetime(2024, 3, 1)
     rows = []

@@ -14,6 +14,7 @@ TS = dt.datetime(2024, 1, 1, 12, 0, 0)
 
 
 def _cases(spark, rows):
+    # Case lines made up for the tests; unspecified columns take the defaults below.
     full = []
     for r in rows:
         base = dict(fetch_id=1, row_no=1, fetched_at=TS, iso_code="AAA", continent="Decoy",
@@ -26,6 +27,7 @@ def _cases(spark, rows):
 
 
 def _dims(spark, rows):
+    # Indicator rows made up for the tests; unspecified columns are NULL.
     full = []
     for r in rows:
         base = {c: None for c in config.INDICATORS_SCHEMA.fieldNames()}
