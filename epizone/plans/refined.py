@@ -1,8 +1,9 @@
 """Trusted to refined: compute and write the seven reports, and name those skipped.
 
 The trusted table is read with its declared schema; each report is one small aggregate
-over the few Parquet columns it reads, written as a single CSV file.  A report is skipped, keeping its previous files, when a column it reads is
-missing; the two cluster reports are skipped together when too few rows are valid.
+over the few Parquet columns it reads, written as a single CSV file.  A report is
+skipped, keeping its previous files, when a column it reads is missing; the two
+cluster reports are skipped together when too few rows are valid.
 """
 
 from __future__ import annotations

@@ -26,15 +26,21 @@ HOURLY_LATENESS = "241 hours"
 REQUEST_LATENESS = "7 days"
 
 
-def _writer(df: DataFrame, checkpoint: str, mode: str = "append"):
+# How often a job runs: ``{"availableNow": True}`` processes what has arrived and stops
+# (scheduled runs, tests); ``{"processingTime": "1 minute"}`` keeps running.
+DEFAULT_TRIGGER = {"availableNow": True}
+
+
+def _writer(df: DataFrame, checkpoint: str, mode: str = "append", trigger: dict | None = None):
     return (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True))
+            .trigger(**(trigger or DEFAULT_TRIGGER)))
 
 
-def start_trusted_rows(cases, indicators, trusted_path: str, checkpoint: str):
+def start_trusted_rows(cases, indicators, trusted_path: str, checkpoint: str,
+                       trigger: dict | None = None):
     """Clean and enrich case lines as files arrive; append to the partitioned trusted table."""
     rows = trusted_rows(cases, indicators)
-    return (_writer(rows, checkpoint).format("parquet").partitionBy("continent")
+    return (_writer(rows, checkpoint, trigger=trigger).format("parquet").partitionBy("continent")
             .option("path", trusted_path).start())
 
 
@@ -45,30 +51,35 @@ def newest_per_location(cases: DataFrame) -> DataFrame:
             .select("_row.*"))
 
 
-def start_latest_per_location(cases, table_path: str, checkpoint: str):
+def start_latest_per_location(cases, table_path: str, checkpoint: str,
+                              trigger: dict | None = None):
     """Keep the keyed table of the newest row per location; each batch writes a full version."""
     state = newest_per_location(cases)
-    return (_writer(state, checkpoint, "complete")
+    return (_writer(state, checkpoint, "complete", trigger)
             .foreachBatch(lambda df, bid: write_batch(df, table_path, bid)).start())
 
 
-def start_continent_totals_latest(cases, indicators, totals_path: str, checkpoint: str):
+def start_continent_totals_latest(cases, indicators, totals_path: str, checkpoint: str,
+                                  trigger: dict | None = None):
     """Per-continent totals over the newest row per location, rewritten every batch."""
     state = newest_per_location(cases)
 
     def publish(df, bid):
         write_batch(continent_summary(trusted_rows(df, indicators)), totals_path, bid)
 
-    return _writer(state, checkpoint, "complete").foreachBatch(publish).start()
+    return _writer(state, checkpoint, "complete", trigger).foreachBatch(publish).start()
 
 
-def start_dedupe_reports(cases, out_path: str, checkpoint: str):
+def start_dedupe_reports(cases, out_path: str, checkpoint: str,
+                         trigger: dict | None = None):
     """Pass each (fetch_id, row_no) the first time it is seen, however late a repeat comes."""
     first_seen = cases.dropDuplicates(["fetch_id", "row_no"])
-    return _writer(first_seen, checkpoint).format("parquet").option("path", out_path).start()
+    return (_writer(first_seen, checkpoint, trigger=trigger).format("parquet")
+            .option("path", out_path).start())
 
 
-def start_fetch_counts_hourly(cases, counts_path: str, checkpoint: str):
+def start_fetch_counts_hourly(cases, counts_path: str, checkpoint: str,
+                              trigger: dict | None = None):
     """Hourly distinct lines, files and locations by fetch time, late files in their hour."""
     timed = (cases.withColumn("hour", utc_hour("fetched_at"))
              .withWatermark("hour", HOURLY_LATENESS))
@@ -88,11 +99,11 @@ def start_fetch_counts_hourly(cases, counts_path: str, checkpoint: str):
             F.col("lines").cast("long"), F.col("files").cast("long"),
             F.col("locations").cast("long")), counts_path, bid)
 
-    return _writer(counts, checkpoint, "complete").foreachBatch(publish).start()
+    return _writer(counts, checkpoint, "complete", trigger).foreachBatch(publish).start()
 
 
 def start_quarantine_reports(cases, indicators, quarantine_path: str, passed_path: str,
-                             checkpoint: str):
+                             checkpoint: str, trigger: dict | None = None):
     """Validate lines as they arrive: failing ones to the quarantine, the rest passed on."""
     def route(df, bid):
         passing, failing = quality.split_by_validation(df, indicators)
@@ -100,10 +111,11 @@ def start_quarantine_reports(cases, indicators, quarantine_path: str, passed_pat
                     quarantine_path, bid)
         write_batch(passing, passed_path, bid)
 
-    return _writer(cases, checkpoint).foreachBatch(route).start()
+    return _writer(cases, checkpoint, trigger=trigger).foreachBatch(route).start()
 
 
-def start_unmatched_locations(cases, indicators, out_path: str, checkpoint: str):
+def start_unmatched_locations(cases, indicators, out_path: str, checkpoint: str,
+                              trigger: dict | None = None):
     """Per unmatched location text: lines, first and last fetch, and a likely spelling."""
     flagged = match_flag(cases.select("location", "fetched_at"), indicators, flag="_known")
     unmatched = flagged.where(~F.col("_known"))
@@ -116,14 +128,16 @@ def start_unmatched_locations(cases, indicators, out_path: str, checkpoint: str)
         spelled = quality.add_close_match(df, indicators)
         write_batch(spelled, out_path, bid)
 
-    return _writer(state, checkpoint, "complete").foreachBatch(publish).start()
+    return _writer(state, checkpoint, "complete", trigger).foreachBatch(publish).start()
 
 
-def start_serve_requests(requests, out_path: str, checkpoint: str):
+def start_serve_requests(requests, out_path: str, checkpoint: str,
+                         trigger: dict | None = None):
     """Answer each request_id once, on its first delivery, also across restarts."""
     first = (requests.withWatermark("received_at", REQUEST_LATENESS)
              .dropDuplicates(["request_id", "received_at"]))
     answers = serve_requests(first)
-    return _writer(answers, checkpoint).format("parquet").option("path", out_path).start()
+    return (_writer(answers, checkpoint, trigger=trigger).format("parquet")
+            .option("path", out_path).start())
 
 
