@@ -200,3 +200,15 @@ def test_registered_tables_have_the_report_widths(spark, data_root):
               "correlation_analysis": 7, "hdi_analysis": 4, "clusters": 6, "cluster_summary": 6}
     assert {k: v[0] for k, v in got.items()} == widths
     assert got["numeric_summary"][1] == 1 and got["top_countries"][1] == 10
+
+
+def test_partitioned_sink_options_keep_rows(spark, tmp_path):
+    df = spark.createDataFrame([(i, None if i % 5 == 0 else f"C{i % 3}") for i in range(50)],
+                               "v int, continent string")
+    for name, kwargs in (("plain", {}), ("balanced", {"balance_files": True}),
+                         ("fixed", {"tasks": 3})):
+        path = str(tmp_path / name)
+        files.partitioned_parquet_sink(df, path, **kwargs)
+        back = files.parquet_scan(spark, path, df.schema)
+        assert sorted(tuple(r) for r in back.select("v", "continent").collect()) == \
+            sorted(tuple(r) for r in df.collect())
