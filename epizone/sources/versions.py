@@ -27,9 +27,14 @@ def read_all_batches(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
 
 
-def read_last_batch(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The folder of the highest micro-batch id: the latest full result of a stream."""
+def read_last_batch(spark: SparkSession, path: str, schema: T.StructType,
+                    before: int | None = None) -> DataFrame:
+    """The folder of the highest version id (below ``before`` when given)."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
     every = spark.read.schema(full).parquet(path)
+    if before is not None:
+        every = every.where(F.col("batch") < F.lit(before))
     last = every.agg(F.max("batch")).first()[0]
+    if last is None:
+        raise LookupError(f"no version of {path} before {before}")
     return every.where(F.col("batch") == F.lit(last)).select(*schema.fieldNames())

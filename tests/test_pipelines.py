@@ -212,3 +212,15 @@ def test_partitioned_sink_options_keep_rows(spark, tmp_path):
         back = files.parquet_scan(spark, path, df.schema)
         assert sorted(tuple(r) for r in back.select("v", "continent").collect()) == \
             sorted(tuple(r) for r in df.collect())
+
+
+def test_merge_rerun_of_a_version_reads_only_earlier_versions(spark, data_root, tmp_path):
+    cases = tables.read_case_reports(spark, f"{data_root}/sf0.001")
+    path = str(tmp_path / "keyed")
+    first = cases.where(F.col("fetched_at") < F.lit("2025-01-01").cast("timestamp"))
+    rest = cases.where(F.col("fetched_at") >= F.lit("2025-01-01").cast("timestamp"))
+    ingest.merge_into_keyed_table(spark, path, first, version=1)
+    ingest.merge_into_keyed_table(spark, path, rest, version=2)
+    again = ingest.merge_into_keyed_table(spark, path, rest, version=2)
+    expected = queries.latest_report_per_location(spark, f"{data_root}/sf0.001")
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in expected.collect())
