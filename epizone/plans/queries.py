@@ -402,6 +402,8 @@ def _register(spark: SparkSession, tables_dir: str):
 def register_report_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register each written report as a catalog table; columns and rows read through it."""
     database, registered = _register(spark, tables_dir)
+    if not registered:
+        return spark.createDataFrame([], "table_name string, columns int, rows bigint")
     parts = [spark.table(f"`{database}`.`{name}`").groupBy().count().select(
         F.lit(name).alias("table_name"),
         F.lit(len(refined_plan.REPORT_SCHEMAS[name].fields)).cast("int").alias("columns"),
@@ -413,8 +415,14 @@ def register_report_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fetch_report(spark: SparkSession, tables_dir: str, name: str = "clusters") -> DataFrame:
-    """At most 1,000 rows of one registered report (by default the clusters report)."""
-    database, _ = _register(spark, tables_dir)
+    """At most 1,000 rows of one registered report (by default the clusters report).
+
+    An unknown name is rejected; a valid report that was not written (no input rows, or
+    too few to cluster) has no rows.
+    """
+    database, registered = _register(spark, tables_dir)
+    if name in config.REPORT_NAMES and name not in registered:
+        return spark.createDataFrame([], refined_plan.REPORT_SCHEMAS[name])
     return catalog.fetch_report(spark, database, name)
 
 

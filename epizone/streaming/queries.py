@@ -8,6 +8,7 @@ shared working folder.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from epizone import config
@@ -28,6 +29,22 @@ UNMATCHED_SCHEMA = config.schema_of(
 ANSWER_SCHEMA = config.schema_of("request_id bigint, report string, status int, error string")
 
 
+def _last(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The newest version written by a job, or no rows when it has written none."""
+    try:
+        return versions.read_last_batch(spark, path, schema)
+    except (AnalysisException, LookupError):
+        return spark.createDataFrame([], schema)
+
+
+def _all(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Every micro-batch folder written by a job, or no rows when it has written none."""
+    try:
+        return versions.read_all_batches(spark, path, schema)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def _cases(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     return core.file_stream(spark, table_path(tables_dir, "case_reports"),
                             config.CASE_REPORTS_SCHEMA, max_files)
@@ -45,7 +62,7 @@ def stream_latest_per_location(spark: SparkSession, tables_dir: str) -> DataFram
     """The keyed table of the newest report per location after the whole stream."""
     out, ck = fresh_dir(spark, "stream-latest"), fresh_dir(spark, "ck-latest")
     core.run_to_end(jobs.start_latest_per_location(_cases(spark, tables_dir), out, ck))
-    return versions.read_last_batch(spark, out, LATEST_SCHEMA)
+    return _last(spark, out, LATEST_SCHEMA)
 
 
 def stream_continent_totals_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +70,7 @@ def stream_continent_totals_latest(spark: SparkSession, tables_dir: str) -> Data
     out, ck = fresh_dir(spark, "stream-totals"), fresh_dir(spark, "ck-totals")
     core.run_to_end(jobs.start_continent_totals_latest(
         _cases(spark, tables_dir), tables.read_country_indicators(spark, tables_dir), out, ck))
-    return versions.read_last_batch(spark, out, TOTALS_SCHEMA)
+    return _last(spark, out, TOTALS_SCHEMA)
 
 
 def stream_dedupe_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +84,7 @@ def stream_fetch_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFram
     """Hourly counts of lines, files and locations after the whole stream."""
     out, ck = fresh_dir(spark, "stream-hourly"), fresh_dir(spark, "ck-hourly")
     core.run_to_end(jobs.start_fetch_counts_hourly(_cases(spark, tables_dir), out, ck))
-    return versions.read_last_batch(spark, out, HOURLY_SCHEMA)
+    return _last(spark, out, HOURLY_SCHEMA)
 
 
 def stream_quarantine_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +94,7 @@ def stream_quarantine_reports(spark: SparkSession, tables_dir: str) -> DataFrame
     core.run_to_end(jobs.start_quarantine_reports(
         _cases(spark, tables_dir), tables.read_country_indicators(spark, tables_dir),
         quarantine, passed, ck))
-    return versions.read_all_batches(spark, quarantine, QUARANTINE_SCHEMA)
+    return _all(spark, quarantine, QUARANTINE_SCHEMA)
 
 
 def stream_unmatched_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +102,7 @@ def stream_unmatched_locations(spark: SparkSession, tables_dir: str) -> DataFram
     out, ck = fresh_dir(spark, "stream-unmatched"), fresh_dir(spark, "ck-unmatched")
     core.run_to_end(jobs.start_unmatched_locations(
         _cases(spark, tables_dir), tables.read_country_indicators(spark, tables_dir), out, ck))
-    return versions.read_last_batch(spark, out, UNMATCHED_SCHEMA)
+    return _last(spark, out, UNMATCHED_SCHEMA)
 
 
 def stream_serve_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
