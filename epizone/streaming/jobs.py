@@ -71,9 +71,18 @@ def start_continent_totals_latest(cases, indicators, totals_path: str, checkpoin
 
 
 def start_dedupe_reports(cases, out_path: str, checkpoint: str,
-                         trigger: dict | None = None):
-    """Pass each (fetch_id, row_no) the first time it is seen, however late a repeat comes."""
-    first_seen = cases.dropDuplicates(["fetch_id", "row_no"])
+                         trigger: dict | None = None, max_lateness: str | None = None):
+    """Pass each (fetch_id, row_no) the first time it is seen, however late a repeat comes.
+
+    By default every seen key stays in state.  ``max_lateness`` (e.g. ``"30 days"``)
+    bounds the state instead: keys are forgotten once the fetch-time watermark passes
+    them, and lines fetched longer ago than that are dropped as late.
+    """
+    if max_lateness:
+        first_seen = (cases.withWatermark("fetched_at", max_lateness)
+                      .dropDuplicatesWithinWatermark(["fetch_id", "row_no"]))
+    else:
+        first_seen = cases.dropDuplicates(["fetch_id", "row_no"])
     return (_writer(first_seen, checkpoint, trigger=trigger).format("parquet")
             .option("path", out_path).start())
 

@@ -143,3 +143,16 @@ def test_requests_answered_once_across_restart(spark, data_root, tmp_path):
     expected = requests.serve_requests(requests.distinct_requests(reqs))
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()],
                      "answers")
+
+
+def test_bounded_dedupe_state_passes_each_line_once(spark, feed, tmp_path):
+    _, cases, pieces, _ = feed
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    for i, piece in enumerate(pieces):
+        _write(piece, src, f"f{i:02d}")
+    _write(pieces[-1], src, "f90-repeat")
+    core.run_to_end(jobs.start_dedupe_reports(_stream(spark, src), out, ck,
+                                              max_lateness="3650 days"))
+    got = spark.read.schema(config.CASE_REPORTS_SCHEMA).parquet(out)
+    assert_same_rows([tuple(r) for r in got.collect()],
+                     [tuple(r) for r in dedupe.dedupe_lines(cases).collect()], "bounded dedupe")
