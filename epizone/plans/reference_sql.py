@@ -193,13 +193,6 @@ WHERE location IS NOT NULL
 SELECT {_UPDATE_COLUMNS} FROM (
   SELECT *, row_number() OVER (PARTITION BY location ORDER BY batch_id, row_no) AS rn
   FROM indicator_updates WHERE location IS NOT NULL) WHERE rn = 1""",
-    "load_indicator_batches": f"""
-SELECT location, continent, {_INDICATORS} FROM country_indicators
-UNION ALL
-SELECT location, continent, {_INDICATORS} FROM (
-  SELECT *, row_number() OVER (PARTITION BY location ORDER BY batch_id, row_no) AS rn
-  FROM indicator_updates WHERE location IS NOT NULL
-    AND location NOT IN (SELECT location FROM country_indicators)) WHERE rn = 1""",
     "rejected_indicator_rows": """
 WITH firsts AS (
   SELECT location, min(batch_id) AS b FROM indicator_updates
@@ -343,11 +336,7 @@ SELECT p.location, p.last_report_date, p.last_fetched_at, p.reports,
        CAST(date_diff('day', p.last_report_date, f.day) AS INTEGER) AS lag_days
 FROM per_name p, feed f
 WHERE p.last_report_date IS NULL OR date_diff('day', p.last_report_date, f.day) > 7""",
-    "insert_new_reports": "WITH " + _LINES + f"""
-SELECT {_CASE_COLUMNS} FROM lines
-WHERE CAST(fetched_at AS TIMESTAMP) >= TIMESTAMP '2025-01-01 00:00:00'""",
     "merge_reports_by_location": "WITH " + LATEST_ROWS_SQL + f"\nSELECT {_CASE_COLUMNS} FROM latest",
-    "extract_indicators": f"SELECT location, continent, {_INDICATORS} FROM country_indicators",
 }
 
 # Streaming queries end with the same content as their batch counterparts.
