@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from epizone import config
 from epizone.functions.parsing import parse_count, parse_report_date, per_capita_rate
