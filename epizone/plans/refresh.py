@@ -2,13 +2,14 @@
 
 Each refresh run writes into its own folder ``<root>/runs/<run_id>``.  A step records a
 marker table when it completes, and a stopped run is resumed by running only the steps
-without a marker.  Readers follow ``<root>/current``, a one-row table naming the last run
-whose every step completed; it is replaced only at the end of a run, so storage never
-mixes reports of two runs.
+without a marker.  Readers follow ``<root>/current``, whose newest version names
+the last run whose every step completed; a new version is added only at the end of a
+run, so storage never mixes reports of two runs.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass, field
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from epizone.plans import ingest, refined, trusted
+from epizone.sources.versions import read_last_batch, write_batch
 
 STEPS = ("land_cases", "extract_indicators", "build_trusted", "build_refined")
 
@@ -113,17 +115,25 @@ def run_refresh(spark: SparkSession, run: RefreshRun, sources: RefreshSources,
     return log
 
 
+POINTER_SCHEMA = T.StructType([T.StructField("run_id", T.StringType()),
+                               T.StructField("base", T.StringType())])
+
+
 def publish(spark: SparkSession, run: RefreshRun) -> None:
-    """Point ``<root>/current`` at a completed run."""
-    spark.createDataFrame([(run.run_id, run.base)], "run_id string, base string").write.mode(
-        "overwrite").parquet(f"{run.root}/current")
+    """Point ``<root>/current`` at a completed run.
+
+    Each publication adds a new pointer version (numbered by the publishing time), so an
+    interrupted publication leaves the previous pointer in force.
+    """
+    pointer = spark.createDataFrame([(run.run_id, run.base)], POINTER_SCHEMA)
+    write_batch(pointer, f"{run.root}/current", time.time_ns() // 1000)
 
 
 def current_run(spark: SparkSession, root: str) -> str | None:
     """Folder of the published run, or None before the first completed run."""
     try:
-        row = spark.read.parquet(f"{root}/current").first()
-    except AnalysisException:
+        row = read_last_batch(spark, f"{root}/current", POINTER_SCHEMA).first()
+    except (AnalysisException, LookupError):
         return None
     return row["base"] if row else None
 
