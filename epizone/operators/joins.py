@@ -26,6 +26,8 @@ def within_rows(dim: DataFrame, limit: int) -> bool:
         return _SIZE_CHECKS[key]
     small = dim.limit(limit + 1).count() <= limit
     if key is not None:
+        if len(_SIZE_CHECKS) >= 1024:
+            _SIZE_CHECKS.clear()
         _SIZE_CHECKS[key] = small
     return small
 
