@@ -45,3 +45,8 @@ def test_aggregates_combine_map_side(spark, tables_dir):
                  "correlation_analysis"):
         plan = _plan(getattr(q, name)(spark, tables_dir))
         assert plan.count("Aggregate") >= 2, name
+
+
+def test_newest_row_uses_a_broadcast_filter(spark, tables_dir):
+    plan = _plan(q.latest_report_per_location(spark, tables_dir))
+    assert "BroadcastHashJoin" in plan
