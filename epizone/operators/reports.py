@@ -118,3 +118,34 @@ def sort_report(df: DataFrame, keys) -> DataFrame:
     """Total order on a report: ``(column, descending)`` pairs, descending with NULLs last."""
     order = [F.desc_nulls_last(c) if desc else F.asc(c) for c, desc in keys]
     return df.orderBy(*order)
+
+
+def report_freshness(trusted: DataFrame) -> DataFrame:
+    """Per refined report: how many trusted rows it reads and the newest fetch among them.
+
+    One scan with a conditional aggregate per report; the rows a report reads follow its
+    own filter (non-NULL continent, non-NULL cases, complete correlation inputs, a
+    development index, or valid clustering rows).
+    """
+    valid = ((F.col("human_development_index") > 0) & (F.col("gdp_per_capita") > 0)
+             & (F.col("population_density") > 0) & F.col("cases_per_thousand").isNotNull())
+    complete = (F.col("human_development_index").isNotNull() & F.col("gdp_per_capita").isNotNull()
+                & F.col("population_density").isNotNull()
+                & F.col("cases_per_thousand").isNotNull())
+    reads = {
+        "continent_stats": F.col("continent").isNotNull(),
+        "numeric_summary": F.lit(True),
+        "top_countries": F.col("total_cases").isNotNull(),
+        "correlation_analysis": complete,
+        "hdi_analysis": F.col("human_development_index").isNotNull(),
+        "clusters": valid,
+        "cluster_summary": valid,
+    }
+    aggs = []
+    for i, cond in enumerate(reads.values()):
+        aggs += [F.count(F.when(cond, 1)).alias(f"n{i}"),
+                 F.max(F.when(cond, F.col("fetched_at"))).alias(f"t{i}")]
+    wide = trusted.agg(*aggs)
+    pairs = ", ".join(f"'{name}', t{i}, n{i}" for i, name in enumerate(reads))
+    return wide.selectExpr(
+        f"stack({len(reads)}, {pairs}) as (report, newest_fetched_at, lines)")

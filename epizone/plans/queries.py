@@ -85,6 +85,11 @@ def hdi_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.band_summary(trusted_input(spark, tables_dir))
 
 
+def report_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per refined report: the trusted rows it reads and the newest fetch time among them."""
+    return reports.report_freshness(trusted_input(spark, tables_dir))
+
+
 def approx_locations_per_continent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct location texts per continent over all trusted rows."""
     return reports.approx_distinct_per_group(trusted_input(spark, tables_dir))

@@ -185,6 +185,29 @@ SELECT location,
        CASE WHEN coalesce(g, 0) <> 0 THEN gdp_per_capita / g ELSE 0 END AS gdp_scaled,
        CASE WHEN coalesce(d, 0) <> 0 THEN population_density / d ELSE 0 END AS density_scaled
 FROM valid, scales""",
+    "report_freshness": TRUSTED_SQL + """,
+flags AS (
+  SELECT CAST(fetched_at AS TIMESTAMP) AS fetched_at,
+         continent IS NOT NULL AS c1, TRUE AS c2, total_cases IS NOT NULL AS c3,
+         (human_development_index IS NOT NULL AND gdp_per_capita IS NOT NULL
+          AND population_density IS NOT NULL AND cases_per_thousand IS NOT NULL) AS c4,
+         human_development_index IS NOT NULL AS c5,
+         coalesce(human_development_index > 0 AND gdp_per_capita > 0
+                  AND population_density > 0 AND cases_per_thousand IS NOT NULL, FALSE) AS c6
+  FROM trusted)
+SELECT 'continent_stats' AS report, max(fetched_at) FILTER (WHERE c1) AS newest_fetched_at,
+       count(*) FILTER (WHERE c1) AS lines FROM flags
+UNION ALL SELECT 'numeric_summary', max(fetched_at), count(*) FROM flags
+UNION ALL SELECT 'top_countries', max(fetched_at) FILTER (WHERE c3), count(*) FILTER (WHERE c3)
+FROM flags
+UNION ALL SELECT 'correlation_analysis', max(fetched_at) FILTER (WHERE c4),
+       count(*) FILTER (WHERE c4) FROM flags
+UNION ALL SELECT 'hdi_analysis', max(fetched_at) FILTER (WHERE c5), count(*) FILTER (WHERE c5)
+FROM flags
+UNION ALL SELECT 'clusters', max(fetched_at) FILTER (WHERE c6), count(*) FILTER (WHERE c6)
+FROM flags
+UNION ALL SELECT 'cluster_summary', max(fetched_at) FILTER (WHERE c6), count(*) FILTER (WHERE c6)
+FROM flags""",
     "insert_if_absent": f"""
 SELECT {_UPDATE_COLUMNS} FROM indicator_updates
 WHERE location IS NOT NULL

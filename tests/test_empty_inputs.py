@@ -43,4 +43,7 @@ def test_query_on_empty_tables(spark, empty_tables, name, fn):
     if name == "numeric_summary" or name == "numeric_summary_latest":
         assert len(rows) == 1 and rows[0]["total_records"] == 0
         return
+    if name == "report_freshness":
+        assert len(rows) == 7 and all(r["lines"] == 0 for r in rows)
+        return
     assert rows == [], name
