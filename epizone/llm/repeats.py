@@ -258,13 +258,15 @@ def mark_repeats(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
 
 def without_repeats(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     """``documents`` with repeated passages cut out of ``text``; characters cut in two go too."""
+    columns = documents.columns
+
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [None if old is None else new.decode("utf-8", "ignore") for old, new in
                      zip(batch.column("text").to_pylist(), batch.column("kept").to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(texts, pa.string()) if c == "text" else batch.column(c)
-                 for c in documents.columns], documents.columns)
+                 for c in columns], columns)
 
     return mark_repeats(documents, length).mapInArrow(whole, documents.schema)
 
