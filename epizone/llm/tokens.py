@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epizone.llm import text
 
 #: Distinct chunks a worker remembers; beyond it the memory starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 1_500_000
 
 # Bytes after which a cut before the space is safe: neither ASCII white space nor the first
 # byte of a character that Unicode counts as white space.
