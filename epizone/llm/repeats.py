@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epizone.llm import text
+from epizone.llm.chunks import each, gathered, with_answers
 from epizone.llm.runtime import read_table, stored
 
 REPEAT_BYTES = 100
@@ -32,8 +33,6 @@ REPEAT_BYTES = 100
 COVER, PERIOD = (1, 2, 4, 8, 16, 32, 37, 55, 64), 73
 #: One in so many positions ends a stretch, chosen by content.
 STRETCH = 32
-#: Answers up to this size travel to the chunks; beyond it the chunks travel to them.
-BROADCAST_BYTES = 64 << 20
 
 _TERMS = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -147,39 +146,30 @@ def _sorted_answers(questions: DataFrame, kind: str, earliest: bool) -> DataFram
             "bits": pa.array([np.packbits(x).tobytes()
                               for x in np.split(found, np.cumsum(counts)[:-1])], pa.binary())})
 
-    answers = stored(questions.groupBy("range").applyInArrow(
+    return stored(questions.groupBy("range").applyInArrow(
         compare, "chunk long, range int, n int, bits binary"), "answers")
-    return answers.groupBy("chunk").agg(
-        F.collect_list(F.struct("range", "n", "bits")).alias("answers"))
 
 
-def _with_answers(chunks: DataFrame, answers: DataFrame, name: str) -> DataFrame:
-    """Chunks with what came back for them; the smaller side travels."""
-    size = answers.agg(F.sum(F.aggregate(
-        "answers", F.lit(0).cast("long"), lambda s, a: s + F.length(a["bits"]) + 16))).first()[0]
-    side = answers.withColumnRenamed("answers", name)
-    return chunks.join(F.broadcast(side) if (size or 0) <= BROADCAST_BYTES else side,
-                       "chunk", "left")
+def _settled(row: dict, table: pa.Table, length: int, steps: int) -> tuple[Chunk, np.ndarray]:
+    """Replay the first ``steps`` steps on a chunk from its answers: the names to ask for next.
 
-
-def _settled(row: dict, length: int, steps: int) -> tuple:
-    """Replay the first ``steps`` steps on a chunk from the answers that it has."""
-    table = pa.ipc.open_stream(row["rows"]).read_all().combine_chunks()
+    After the last step these are the positions where repeated strings start.
+    """
     chunk = Chunk(table.column("text").combine_chunks(), length)
     at, names = chunk.sampled()
     if steps == 0:
-        return table, chunk, names
+        return chunk, names
     repeated = _answered(names, row["sampled"]) | np.isin(names, names[_later(names)])
     at = chunk.near(at[repeated])
     first, names = chunk.stretches(at)
     if steps == 1:
-        return table, chunk, names
+        return chunk, names
     known = np.repeat(_answered(names, row["stretches"]) | _later(names), np.diff(first))
     left = at[~known]
     names = chunk.names(left, left + length)
     if steps == 2:
-        return table, chunk, names
-    return table, chunk, np.r_[at[known], left[_answered(names, row["suffixes"]) | _later(names)]]
+        return chunk, names
+    return chunk, np.r_[at[known], left[_answered(names, row["suffixes"]) | _later(names)]]
 
 
 def mark_repeats(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
@@ -197,28 +187,14 @@ def mark_repeats(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     columns = [c for c in documents.columns if c not in ("spans", "kept")]
     documents = documents.select(*columns)
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, batch in enumerate(text.slices(batches)):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema) as writer:
-                writer.write_batch(batch)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([part], pa.int64()), pa.array([sink.getvalue().to_pybytes()])],
-                ["part", "rows"])
-
     order = F.col("doc_id").asc_nulls_last()
-    chunks = stored(
-        documents.repartitionByRange(order).sortWithinPartitions(order, "text")
-        .mapInArrow(gather, "part long, rows binary").select(
-            (F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("part")).alias("chunk"),
-            "rows"), "chunks")
+    chunks = gathered(documents.repartitionByRange(order).sortWithinPartitions(order, "text"))
     ranges = 1 << min(12, max(4, (chunks.count() // 4).bit_length()))
 
     def ask(known: DataFrame, steps: int, kind: str) -> DataFrame:
         def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in (r for b in batches for k in range(b.num_rows)
-                        for r in b.slice(k, 1).to_pylist()):
-                blocks = list(_packed(_settled(row, length, steps)[2], ranges, kind))
+            for row, table in each(batches):
+                blocks = list(_packed(_settled(row, table, length, steps)[1], ranges, kind))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row["chunk"]] * len(blocks), pa.int64()),
                      pa.array([k for k, _ in blocks], pa.int32()),
@@ -230,12 +206,11 @@ def mark_repeats(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     for steps, (name, kind) in enumerate(
             (("sampled", "<u4"), ("stretches", "<u8"), ("suffixes", "<u8"))):
         answers = _sorted_answers(ask(known, steps, kind), kind, earliest=steps > 0)
-        known = _with_answers(known, answers, name)
+        known = with_answers(known, answers, "bits", name)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for b in batches for k in range(b.num_rows)
-                    for r in b.slice(k, 1).to_pylist()):
-            table, chunk, starts = _settled(row, length, 3)
+        for row, table in each(batches):
+            chunk, starts = _settled(row, table, length, 3)
             change = np.zeros(len(chunk.raw) + 1, np.int32)
             np.add.at(change, starts, 1)
             np.add.at(change, starts + length, -1)
