@@ -15,6 +15,7 @@ import heapq
 import math
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +52,7 @@ class Lattice:
                        for k, i in enumerate(ranks, 1)}
         self.bytes = [own.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.byte_score = -math.log(len(ranks) + 1) - total
-        self.longest = max(map(len, self.pieces))
+        self.prefixes = {p[:k] for p in self.pieces for k in range(1, len(p) + 1)}
         self.best = best
         self.forget()
 
@@ -61,18 +62,23 @@ class Lattice:
 
     def search(self, word: str) -> list[tuple[float, list[int]]]:
         """Scores and piece ids of the best segmentations of one word, best first."""
-        n = len(word)
-        edges: list[list[tuple[int, float, list[int]]]] = [[] for _ in range(n + 1)]
+        n, get, prefixes = len(word), self.pieces.get, self.prefixes
+        edges: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(n + 1)]
         ahead = [0.0] + [-math.inf] * n
         for a in range(n):
-            for b in range(a + 1, min(n, a + self.longest) + 1):
-                if piece := self.pieces.get(word[a:b]):
-                    edges[b].append((a, piece[1], [piece[0]]))
-                    ahead[b] = max(ahead[b], ahead[a] + piece[1])
+            here = ahead[a]
+            for b in range(a + 1, n + 1):
+                part = word[a:b]
+                if part not in prefixes:
+                    break
+                if piece := get(part):
+                    edges[b].append((a, piece[1], (piece[0],)))
+                    if here + piece[1] > ahead[b]:
+                        ahead[b] = here + piece[1]
             if word[a] not in self.pieces:
-                spelled = [self.bytes[x] for x in word[a].encode("utf-8", "replace")]
+                spelled = tuple(self.bytes[x] for x in word[a].encode("utf-8", "replace"))
                 edges[a + 1].append((a, self.byte_score * len(spelled), spelled))
-                ahead[a + 1] = max(ahead[a + 1], ahead[a] + edges[a + 1][-1][1])
+                ahead[a + 1] = max(ahead[a + 1], here + edges[a + 1][-1][1])
         heap, found = [(-ahead[n], 0, n, 0.0, ())], []
         made = 0
         while heap and len(found) < self.best:
@@ -80,7 +86,7 @@ class Lattice:
             if not at:
                 ids = []
                 while path:
-                    ids += path[0]
+                    ids.extend(path[0])
                     path = path[1]
                 found.append((behind, ids))
                 continue
@@ -147,6 +153,8 @@ def segmentations(documents: DataFrame, model_path: str, best: int = BEST) -> Da
             codes = column.indices.to_numpy()
             scores = np.array([x[0][0] for x in own])
             losses = np.array([x[0][0] - x[1][0] if len(x) > 1 else math.inf for x in own])
+            best_ids = [x[0][1] for x in own]
+            lengths = np.fromiter(map(len, best_ids), np.int64, len(own))
             ends = np.searchsorted(places, bounds)
             rows = []
             for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), ends, ends[1:]):
@@ -156,11 +164,14 @@ def segmentations(documents: DataFrame, model_path: str, best: int = BEST) -> Da
                 open_words = np.sort(np.argsort(loss, kind="stable")[:best - 1])
                 options = [own[mine[k]] for k in open_words]
                 total = float(scores[mine].sum())
+                first = list(chain.from_iterable(map(best_ids.__getitem__, mine.tolist())))
+                ends_at = np.cumsum(lengths[mine])
                 for rank, chosen in enumerate(combined(options, best)):
-                    changed = {int(open_words[k]): options[k][c] for k, c in chosen}
-                    ids = [i for k, code in enumerate(mine.tolist())
-                           for i in (changed[k] if k in changed else own[code][0])[1]]
-                    score = total + sum(x[0] - own[mine[k]][0][0] for k, x in changed.items())
+                    score, ids = total, first
+                    for k, c in reversed(chosen):
+                        word, end = int(open_words[k]), int(ends_at[open_words[k]])
+                        score += options[k][c][0] - options[k][0][0]
+                        ids = ids[:end - int(lengths[mine[word]])] + options[k][c][1] + ids[end:]
                     rows.append((doc_id, rank, score, ids))
                 if len(rows) >= 500:
                     yield _batch(rows)
@@ -176,7 +187,9 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     doc_ids, ranks, scores, ids = zip(*rows)
     return pa.RecordBatch.from_arrays(
         [pa.array(doc_ids, pa.int64()), pa.array(ranks, pa.int32()), pa.array(scores),
-         pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "rank", "score", "ids"])
+         pa.ListArray.from_arrays(
+             np.cumsum([0, *map(len, ids)], dtype=np.int32),
+             np.fromiter(chain.from_iterable(ids), np.int32, sum(map(len, ids))))], ["doc_id", "rank", "score", "ids"])
 
 
 def decoded(segmented: DataFrame, model_path: str) -> DataFrame:
