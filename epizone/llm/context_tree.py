@@ -222,11 +222,11 @@ def score_texts(documents: DataFrame, depth: int = DEPTH, smoothing: float = 0.1
             node = near * 256 + ((byte >> (8 - bit)) | (1 << bit))
             mixed, alone, rest = (t[node, (byte >> (7 - bit)) & 1] for t in shared.value)
             scores += np.log10(np.where(seen, mixed + rest * chance, alone))
-        return _replies(group, blocks, scores[place].astype("<f8"))
+        return _replies(group, blocks, scores[place].astype("<f4"))
 
     def answer_words(group: pa.Table) -> pa.Table:
         blocks, _, counts, place = _merged(group)
-        return _replies(group, blocks, counts[place].astype("<f8"))
+        return _replies(group, blocks, counts[place].astype("<u4"))
 
     def sizes(group: pa.Table) -> pa.Table:
         _, _, counts, _ = _merged(group)
@@ -244,12 +244,12 @@ def score_texts(documents: DataFrame, depth: int = DEPTH, smoothing: float = 0.1
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, table in each(batches):
             found = []
-            for kind, name in ((0, "contexts"), (1, "words")):
+            for kind, name, form in ((0, "contexts", "<f4"), (1, "words", "<u4")):
                 keys, bounds = _keys(table, kind, depth)
                 distinct, place = np.unique(keys, return_inverse=True)
                 order = np.argsort(_range_of(distinct, kind, depth, ranges), kind="stable")
                 values = np.empty(len(distinct))
-                values[order] = np.concatenate([np.frombuffer(a["answers"], "<f8") for a in sorted(
+                values[order] = np.concatenate([np.frombuffer(a["answers"], form) for a in sorted(
                     row[name], key=lambda a: a["range"])])
                 found.append((values[place], bounds))
             (scores, at), (counts, word_at) = found

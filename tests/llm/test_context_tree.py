@@ -68,7 +68,7 @@ class PlainTree:
 def test_scores_equal_a_plain_tree(spark, depth):
     ship_package(spark)
     rows = spark.createDataFrame(ROWS, "doc_id long, text string, held_out boolean")
-    found = sorted((str(r.doc_id), round(r.score, 5), round(r.base_score, 5), r.n_tokens, r.n_known)
+    found = sorted((str(r.doc_id), round(r.score, 4), round(r.base_score, 5), r.n_tokens, r.n_known)
                    for r in score_texts(rows.repartition(3), depth).collect())
     tree = PlainTree([raw(t) for _, t, held_out in ROWS if not held_out], depth)
     tokens = [re.findall(rb"[^\x20\x09-\x0D]+", raw(t)) + [None] for _, t, _ in ROWS]
@@ -77,7 +77,7 @@ def test_scores_equal_a_plain_tree(spark, depth):
     base = [sum(math.log10((known[w] + .1) / (n + .1 * (len(known) + 1))) for w in words)
             for words in tokens]
     assert found == sorted(
-        (str(i), round(tree.score(raw(t)), 5), round(b, 5), len(w), sum(x in known for x in w))
+        (str(i), round(tree.score(raw(t)), 4), round(b, 5), len(w), sum(x in known for x in w))
         for (i, t, _), b, w in zip(ROWS, base, tokens))
 
 
