@@ -17,6 +17,8 @@ from epizone.llm.runtime import read_table
 SAMPLES = 32
 #: Documents in one stretch of ids that is ordered together.
 STRETCH_DOCUMENTS = 1024
+#: Stretches up to this number are sent to all tasks to find their first documents.
+BROADCAST_STRETCHES = 1_000_000
 
 
 def _uniform(bits: Column, shift: int) -> Column:
@@ -82,11 +84,17 @@ def with_next(documents: DataFrame) -> DataFrame:
     order = Window.orderBy("stretch")
     tops = tops.select("stretch", "top", F.coalesce(
         F.lead("stretch").over(order), F.min("stretch").over(Window.partitionBy())).alias("goes_to"))
-    heads = placed.join(tops.withColumnRenamed("stretch", "s"), (F.col("stretch") == F.col("s"))
+    tops = tops.withColumnRenamed("stretch", "s")
+    if tops.count() <= BROADCAST_STRETCHES:
+        tops = F.broadcast(tops)
+    heads = placed.join(tops, (F.col("stretch") == F.col("s"))
                         & F.col("doc_id").eqNullSafe(F.col("top")))
     heads = heads.groupBy(F.col("goes_to").alias("stretch")).agg(F.max("text").alias("text"))
     both = placed.withColumn("head", F.lit(False)).unionByName(
         heads.withColumn("head", F.lit(True)), allowMissingColumns=True)
+    # A text becomes many weighted words, so the tasks get a quarter of the usual share.
+    parts = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both = both.repartition(parts, "stretch")
     inside = Window.partitionBy("stretch").orderBy(
         "head", F.col("doc_id").desc_nulls_last(), F.col("text").desc())
     return both.select("stretch", F.row_number().over(inside).alias("place"), "doc_id", "text",
