@@ -27,17 +27,24 @@ def make_resolver(valid):
     def resolve(body, event_table):
         import json
 
+        def refuse(constant):
+            raise ValueError(constant)
+
         text = body if isinstance(body, str) and body else "{}"
         try:
-            payload = json.loads(text)
+            payload = json.loads(text, parse_constant=refuse)
         except (ValueError, RecursionError):
             return ("malformed", None, False)
         if not isinstance(payload, dict):
             return ("malformed", None, False)
         name = payload.get("table")
-        if not name and isinstance(event_table, str) and event_table:
+        unset = name is None or name == "" or isinstance(name, (int, float)) and name == 0
+        if unset and isinstance(event_table, str) and event_table:
             name = event_table
         is_text = isinstance(name, str)
+        if is_text:
+            # Half of a surrogate pair, which an escape can name, is no valid text.
+            name = name.encode("utf-8", "replace").decode("utf-8")
         if is_text and name in valid:
             return ("ok", name, True)
         return ("invalid_table", name if is_text else None, is_text)

@@ -31,8 +31,9 @@ def valid_cluster_rows(df: DataFrame, features=config.CLUSTER_FEATURES,
 
 
 def feature_scales(df: DataFrame, features=config.CLUSTER_FEATURES) -> list[float]:
-    """Sample standard deviation of each feature; 0 where it is 0 or undefined."""
-    row = df.agg(*[F.stddev_samp(c).alias(c) for c in features]).first()
+    """Sample standard deviation of each feature; 0 where it is constant or undefined."""
+    row = df.agg(*[F.when(F.min(c) < F.max(c), F.stddev_samp(c)).alias(c)
+                   for c in features]).first()
     return [float(row[c]) if row[c] is not None else 0.0 for c in features]
 
 
@@ -68,8 +69,8 @@ def weighted_scales(points: DataFrame, features, weight: str = "weight") -> list
     n = first["n"]
     if not n or n < 2:
         return [0.0 for _ in features]
-    spread = points.agg(*[F.sum(w * (F.col(c) - F.lit(first[c])) ** 2).alias(c)
-                          for c in features]).first()
+    spread = points.agg(*[F.when(F.min(c) < F.max(c), F.sum(
+        w * (F.col(c) - F.lit(first[c])) ** 2)).otherwise(0.0).alias(c) for c in features]).first()
     return [float((spread[c] / (n - 1)) ** 0.5) for c in features]
 
 

@@ -13,23 +13,9 @@ from pyspark.sql import functions as F
 from epizone import config
 
 
-# Outcomes of size checks, keyed by a side's plan and the exact files it reads.  A table
-# rewritten by Spark gets new file names, so its next check counts again.
-_SIZE_CHECKS: dict = {}
-
-
 def within_rows(dim: DataFrame, limit: int) -> bool:
     """Whether ``dim`` has at most ``limit`` rows (counting at most ``limit + 1``)."""
-    files = tuple(sorted(dim.inputFiles()))
-    key = (dim.semanticHash(), files, limit) if files else None
-    if key is not None and key in _SIZE_CHECKS:
-        return _SIZE_CHECKS[key]
-    small = dim.limit(limit + 1).count() <= limit
-    if key is not None:
-        if len(_SIZE_CHECKS) >= 1024:
-            _SIZE_CHECKS.clear()
-        _SIZE_CHECKS[key] = small
-    return small
+    return dim.limit(limit + 1).count() <= limit
 
 
 def checked_broadcast(dim: DataFrame, max_rows: int | None = None) -> DataFrame:

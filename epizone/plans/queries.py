@@ -425,8 +425,9 @@ def fetch_report(spark: SparkSession, tables_dir: str, name: str = "clusters") -
     An unknown name is rejected; a valid report that was not written (no input rows, or
     too few to cluster) has no rows.
     """
+    catalog.check_report_name(name)
     database, registered = _register(spark, tables_dir)
-    if name in config.REPORT_NAMES and name not in registered:
+    if name not in registered:
         return spark.createDataFrame([], refined_plan.REPORT_SCHEMAS[name])
     return catalog.fetch_report(spark, database, name)
 

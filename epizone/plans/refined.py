@@ -186,7 +186,7 @@ def main(argv=None) -> None:
     parser.add_argument("--refined", required=True, help="refined output folder")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     result = build_refined(spark, args.trusted, args.refined)
     for name in result.skipped:
         print(name)

@@ -129,7 +129,7 @@ def main(argv=None) -> None:
     parser.add_argument("--latest-only", action="store_true")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     build_trusted(spark, args.cases, args.indicators, args.trusted, args.summary,
                   source_format=args.format, latest_only=args.latest_only)
 

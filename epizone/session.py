@@ -9,13 +9,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app: str = "epizone", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app: str = "epizone",
+                  shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with UTC time, AQE and the Spark UI off."""
+    """Create or reuse a session with UTC time, AQE and the Spark UI off.
+
+    The master and the number of shuffle partitions are those of the submitted application
+    unless they are given here.
+    """
     builder = (
-        SparkSession.builder.master(master)
+        SparkSession.builder
         .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -23,8 +27,11 @@ def build_session(master: str = "local[*]", app: str = "epizone", shuffle_partit
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "8g")
     )
+    if master:
+        builder = builder.master(master).config("spark.driver.memory", "8g")
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -41,13 +41,21 @@ def register_report_table(spark: SparkSession, database: str, name: str,
     return table
 
 
+def check_report_name(name, valid=config.REPORT_NAMES) -> None:
+    """Reject anything but the exact text of a valid report name."""
+    if not isinstance(name, str) or name not in valid:
+        raise ValueError(f"invalid report name {name!r}; valid names: {sorted(valid)}")
+
+
 def fetch_report(spark: SparkSession, database: str, name: str, limit: int = 1000,
                  valid=config.REPORT_NAMES) -> DataFrame:
     """At most ``limit`` rows of one report table, in no promised order.
 
+    Cached listings are dropped first, so a report rewritten in place reads back fresh.
     Names compare as exact text; any other name raises ``ValueError`` listing the valid
     names in ascending order.
     """
-    if not isinstance(name, str) or name not in valid:
-        raise ValueError(f"invalid report name {name!r}; valid names: {sorted(valid)}")
-    return spark.table(f"`{database}`.`{name}`").limit(limit)
+    check_report_name(name, valid)
+    table = f"`{database}`.`{name}`"
+    spark.catalog.refreshTable(table)
+    return spark.table(table).limit(limit)

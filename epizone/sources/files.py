@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from epizone.session import fresh_dir
+
 # Text form of timestamps in CSV files: ISO-8601 with microseconds and the UTC offset.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -30,13 +32,22 @@ CSV_OPTIONS = {
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
              sep: str = ",") -> DataFrame:
-    """Read CSV with a header.  A given schema skips the inference pass over the data."""
+    """Read CSV with a header.
+
+    A given schema skips the inference pass over the data; its columns are found by their
+    names in the header, wherever they stand.
+    """
     reader = spark.read.options(**CSV_OPTIONS).option("sep", sep)
     if schema is None:
-        reader = reader.option("inferSchema", "true")
-    else:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+        return reader.option("inferSchema", "true").csv(path)
+    header = reader.csv(path).columns
+    if not header:
+        return reader.schema(schema).csv(path)
+    if missing := [f.name for f in schema.fields if f.name not in header]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    stored = T.StructType([schema[c] if c in schema.names else T.StructField(c, T.StringType())
+                           for c in header])
+    return reader.schema(stored).csv(path).select(*schema.names)
 
 
 def csv_write(df: DataFrame, path: str, single_file: bool = False, ordered: bool = False) -> None:
@@ -63,21 +74,20 @@ def as_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def text_schema(schema: T.StructType) -> T.StructType:
-    """The same column names, all as text."""
-    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-
-
 def land_raw_file(spark: SparkSession, source: str, raw_path: str, columns: list[str]) -> str:
     """Copy a source CSV into the raw zone with every value kept as text.
 
-    The source is read with all columns as strings (no trimming, no type inference) and
-    written back with the same dialect, replacing the previous copy.  A missing source
-    fails while the read is planned, before anything in the raw zone is touched.
+    The source is read with all columns as strings (no trimming, no type inference), found by
+    their names in its header.  It is copied aside in full before the previous copy in the
+    raw zone is replaced, so a missing or malformed source leaves that one as it was.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    landed = spark.read.options(**CSV_OPTIONS).schema(schema).csv(source)
-    landed.write.mode("overwrite").options(**CSV_OPTIONS).csv(raw_path)
+    aside = fresh_dir(spark, "landing")
+    # A file with line breaks in its cells is read by one task; later steps share the rows.
+    csv_scan(spark, source, schema).repartition(
+        spark.sparkContext.defaultParallelism).write.parquet(aside)
+    spark.read.schema(schema).parquet(aside).write.mode("overwrite").options(
+        **CSV_OPTIONS).csv(raw_path)
     return raw_path
 
 

@@ -1,8 +1,9 @@
 """The streaming jobs.  Each ``start_*`` function starts a query and returns it.
 
 Stateless jobs (trusted rows, quarantine) append through file sinks or per-batch folders.
-Keyed jobs keep their state in Spark's state store: the newest row per location, the
-line keys already seen, and per-hour distinct keys (bounded by a watermark).
+Keyed jobs keep their state in Spark's state store: the newest row per location, and the
+keys of lines, hours and requests already seen.  No watermark drops a row that comes late, so
+these keys are kept for good; use the RocksDB state store for long-running streams.
 """
 
 from __future__ import annotations
@@ -18,14 +19,6 @@ from epizone.operators.requests import serve_requests
 from epizone.plans.trusted import continent_summary, trusted_rows
 from epizone.sources.versions import write_batch
 
-# Event-time lateness accepted by the hourly counts: files up to ten days late (and the
-# hour they fall in) still count in their own hour.
-HOURLY_LATENESS = "241 hours"
-# Redeliveries of a request keep the first delivery's time, so a short watermark bounds
-# the request-id state without dropping any first delivery.
-REQUEST_LATENESS = "7 days"
-
-
 # How often a job runs: ``{"availableNow": True}`` processes what has arrived and stops
 # (scheduled runs, tests); ``{"processingTime": "1 minute"}`` keeps running.
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -71,18 +64,9 @@ def start_continent_totals_latest(cases, indicators, totals_path: str, checkpoin
 
 
 def start_dedupe_reports(cases, out_path: str, checkpoint: str,
-                         trigger: dict | None = None, max_lateness: str | None = None):
-    """Pass each (fetch_id, row_no) the first time it is seen, however late a repeat comes.
-
-    By default every seen key stays in state.  ``max_lateness`` (e.g. ``"30 days"``)
-    bounds the state instead: keys are forgotten once the fetch-time watermark passes
-    them, and lines fetched longer ago than that are dropped as late.
-    """
-    if max_lateness:
-        first_seen = (cases.withWatermark("fetched_at", max_lateness)
-                      .dropDuplicatesWithinWatermark(["fetch_id", "row_no"]))
-    else:
-        first_seen = cases.dropDuplicates(["fetch_id", "row_no"])
+                         trigger: dict | None = None):
+    """Pass each (fetch_id, row_no) the first time it is seen, however late a repeat comes."""
+    first_seen = cases.dropDuplicates(["fetch_id", "row_no"])
     return (_writer(first_seen, checkpoint, trigger=trigger).format("parquet")
             .option("path", out_path).start())
 
@@ -90,8 +74,7 @@ def start_dedupe_reports(cases, out_path: str, checkpoint: str,
 def start_fetch_counts_hourly(cases, counts_path: str, checkpoint: str,
                               trigger: dict | None = None):
     """Hourly distinct lines, files and locations by fetch time, late files in their hour."""
-    timed = (cases.withColumn("hour", utc_hour("fetched_at"))
-             .withWatermark("hour", HOURLY_LATENESS))
+    timed = cases.withColumn("hour", utc_hour("fetched_at"))
     lines = timed.dropDuplicates(["hour", "fetch_id", "row_no"]).select(
         "hour", F.lit("lines").alias("kind"))
     files = timed.dropDuplicates(["hour", "fetch_id"]).select("hour", F.lit("files").alias("kind"))
@@ -143,10 +126,6 @@ def start_unmatched_locations(cases, indicators, out_path: str, checkpoint: str,
 def start_serve_requests(requests, out_path: str, checkpoint: str,
                          trigger: dict | None = None):
     """Answer each request_id once, on its first delivery, also across restarts."""
-    first = (requests.withWatermark("received_at", REQUEST_LATENESS)
-             .dropDuplicates(["request_id", "received_at"]))
-    answers = serve_requests(first)
+    answers = serve_requests(requests.dropDuplicates(["request_id"]))
     return (_writer(answers, checkpoint, trigger=trigger).format("parquet")
             .option("path", out_path).start())
-
-

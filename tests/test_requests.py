@@ -30,6 +30,10 @@ CASES = [
      ("cluster_summary", 200, None)),
     (17, '{}', None, (None, 400, "invalid_table")),
     (18, '{"table": true}', "clusters", (None, 400, "invalid_table")),
+    (19, '{"table": []}', "clusters", (None, 400, "invalid_table")),
+    (20, '{"table": {}}', "clusters", (None, 400, "invalid_table")),
+    (21, '{"table": "clusters", "n": NaN}', None, (None, 400, "malformed")),
+    (22, '{"table": "\\ud800"}', None, (None, 400, "invalid_table")),
 ]
 
 
@@ -52,4 +56,4 @@ def test_summaries_count_distinct_requests(spark):
     assert summary[("clusters", None)] == 3
     assert sum(summary.values()) == len(CASES)
     names = {r["name"]: r["requests"] for r in requests.rejected_names(df).collect()}
-    assert names == {None: 5, "Clusters": 1, " clusters ": 1, "": 1}
+    assert names == {None: 7, "Clusters": 1, " clusters ": 1, "": 1, "?": 1}

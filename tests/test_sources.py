@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import glob
 
+import pytest
+from pyspark.sql.types import StructType
+
 from epizone.operators import reports
 from epizone.sources import catalog, files
 
@@ -46,3 +49,21 @@ def test_sql_over_view_and_row_count(spark):
 def test_sort_report_puts_nulls_last_when_descending(spark):
     df = spark.createDataFrame([("a", None), ("b", 0.5), ("c", -0.2)], "k string, c double")
     assert [r["k"] for r in reports.sort_report(df, [("c", True)]).collect()] == ["b", "c", "a"]
+
+
+def test_landing_follows_the_header_and_keeps_the_old_copy(spark, tmp_path):
+    # A made-up source with its columns in another order, then one with a broken line.
+    source, raw = tmp_path / "source.csv", str(tmp_path / "raw")
+    source.write_text("continent,location\nAsia,Japan\n")
+    files.land_raw_file(spark, str(source), raw, ["location", "continent"])
+    schema = "location string, continent string"
+    wanted = StructType.fromDDL(schema)
+
+    def read():
+        return [tuple(r) for r in files.csv_scan(spark, raw, wanted).collect()]
+
+    assert read() == [("Japan", "Asia")]
+    source.write_text("continent,location\nAsia,Japan\nEurope,Spain,17,8\n")
+    with pytest.raises(Exception):
+        files.land_raw_file(spark, str(source), raw, ["location", "continent"])
+    assert read() == [("Japan", "Asia")]

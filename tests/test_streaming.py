@@ -128,31 +128,35 @@ def test_hourly_counts_resume(spark, feed, tmp_path):
                      "hourly")
 
 
-def test_requests_answered_once_across_restart(spark, data_root, tmp_path):
-    tables_dir = f"{data_root}/odd"
-    reqs = tables.read_report_requests(spark, tables_dir)
-    ordered = reqs.orderBy("received_at")
+def _five_files(df, folder):
+    """The rows of ``df`` in stored order as five files; yields after the second and the last."""
+    numbered = df.withColumn("_n", F.monotonically_increasing_id())
+    part = F.ntile(5).over(Window.orderBy("_n"))
+    for i in range(1, 6):
+        _write(numbered.withColumn("_part", part).where(F.col("_part") == i).drop("_n", "_part"),
+               folder, f"f{i}")
+        if i in (2, 5):
+            yield i
+
+
+def test_requests_in_stored_order_are_all_answered_once(spark, data_root, tmp_path):
+    reqs = tables.read_report_requests(spark, f"{data_root}/odd")
     src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
-    head = ordered.limit(200)
-    head.coalesce(1).write.parquet(f"{src}/a")
-    stream = lambda: core.file_stream(spark, f"{src}/*", config.REPORT_REQUESTS_SCHEMA)
-    core.run_to_end(jobs.start_serve_requests(stream(), out, ck))
-    ordered.coalesce(1).write.parquet(f"{src}/b")
-    core.run_to_end(jobs.start_serve_requests(stream(), out, ck))
+    for _ in _five_files(reqs, src):
+        core.run_to_end(jobs.start_serve_requests(
+            core.file_stream(spark, f"{src}/*", config.REPORT_REQUESTS_SCHEMA, 1), out, ck))
     got = spark.read.schema(stream_queries.ANSWER_SCHEMA).parquet(out)
     expected = requests.serve_requests(requests.distinct_requests(reqs))
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()],
                      "answers")
 
 
-def test_bounded_dedupe_state_passes_each_line_once(spark, feed, tmp_path):
-    _, cases, pieces, _ = feed
+def test_late_lines_count_in_their_hour(spark, data_root, tmp_path):
+    cases = tables.read_case_reports(spark, f"{data_root}/odd")
     src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
-    for i, piece in enumerate(pieces):
-        _write(piece, src, f"f{i:02d}")
-    _write(pieces[-1], src, "f90-repeat")
-    core.run_to_end(jobs.start_dedupe_reports(_stream(spark, src), out, ck,
-                                              max_lateness="3650 days"))
-    got = spark.read.schema(config.CASE_REPORTS_SCHEMA).parquet(out)
-    assert_same_rows([tuple(r) for r in got.collect()],
-                     [tuple(r) for r in dedupe.dedupe_lines(cases).collect()], "bounded dedupe")
+    for _ in _five_files(cases, src):
+        core.run_to_end(jobs.start_fetch_counts_hourly(
+            core.file_stream(spark, f"{src}/*", config.CASE_REPORTS_SCHEMA, 1), out, ck))
+    got = versions.read_last_batch(spark, out, stream_queries.HOURLY_SCHEMA)
+    lines = cases.select(utc_hour("fetched_at"), "fetch_id", "row_no").distinct().count()
+    assert got.agg(F.sum("lines")).first()[0] == lines
