@@ -1,14 +1,16 @@
 """Token ids of whole texts, tokenising each distinct chunk of text once per worker.
 
-A text is cut before every space that a character other than white space follows.  Such a
-place always begins a new word for tokenizers that split text into words first, so the
-ids of the chunks, put together, are the ids of the whole text.
+Texts are cut where a new word always begins for tokenizers that first split text into runs
+of letters, of signs and of white space, with a space at most before a run.  So the ids of the
+chunks, put together, are the ids of the whole text.
 """
 
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,37 @@ REMEMBERED = 1_500_000
 _SAFE = ~text.IS_SPACE
 _SAFE[[0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3]] = False
 
+_LETTER = np.zeros(256, bool)
+_LETTER[list(string.ascii_letters.encode())] = True
+_SIGN = np.zeros(256, bool)
+_SIGN[list(b".,;:!?")] = True
+_BREAK = text.IS_SPACE.copy()
+_BREAK[0x20] = False
+
 _ENCODERS: dict = {}
 
 
+def word_starts(raw: np.ndarray) -> np.ndarray:
+    """Whether a text in UTF-8 can be cut before each byte, and at its end.
+
+    Cuts are before a space with a word behind it, between a Latin letter and a sign, and
+    around a single line break or tab.
+    """
+    cut = np.zeros(len(raw) + 1, bool)
+    if len(raw) < 2:
+        return cut
+    cut[:-2] = (raw[:-1] == 0x20) & _SAFE[raw[1:]]
+    # Letters from U+00C0 to U+00FF follow the byte C3, but so do the signs × and ÷.
+    solid = _LETTER[raw]
+    solid[1:] |= (raw[:-1] == 0xC3) & (raw[1:] != 0x97) & (raw[1:] != 0xB7)
+    cut[1:-1] |= solid[:-1] & _SIGN[raw[1:]]
+    solid |= _SIGN[raw]
+    opens = solid[:-1] & _BREAK[raw[1:]]
+    cut[1:-1] |= opens
+    cut[2:-1] |= opens[:-1] & _LETTER[raw[2:]]
+    return cut
+
+
 class Encoder:
     """A tokenizer with the ids of the chunks it has seen."""
 
@@ -36,6 +66,9 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        upper, lower = (self.tokenizer.encode(f" {x}", add_special_tokens=False).ids
+                        for x in (string.ascii_uppercase, string.ascii_lowercase))
+        self.ignores_case = upper == lower
         self.forget()
 
     def forget(self) -> None:
@@ -52,7 +85,7 @@ class Encoder:
             found = [e.ids for e in self.tokenizer.encode_batch_fast(
                 [c.decode("utf-8", "replace") for c in new], add_special_tokens=False)]
             lengths = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
+            flat = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
             self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new))))
             self.starts = np.concatenate(
                 [self.starts, self.starts[-1] + np.cumsum(lengths)])
@@ -62,9 +95,9 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, each text followed by ``end_id``, and each one's bounds."""
         raw, bounds = text.utf8(texts)
-        cut = np.zeros(len(raw) + 1, bool)
-        if len(raw):
-            cut[:-2] = (raw[:-1] == 0x20) & _SAFE[raw[1:]]
+        if self.ignores_case:
+            raw = text.ASCII_LOWER[raw]
+        cut = word_starts(raw)
         cut[bounds] = True
         places = np.flatnonzero(cut)
         column = pa.Array.from_buffers(
