@@ -5,8 +5,9 @@ gives each position its best score from the start (Viterbi).  These scores are e
 estimates for a search from the end backwards (A*), which therefore meets the complete
 segmentations in falling order of score and stops after the n-th.
 
-Pieces never run from one word into the next, so each distinct word is searched once per
-worker, and a text's best segmentations combine those of its words.
+Texts are cut between bytes that no piece has next to each other, as between a word and the
+comma after it.  Each distinct part is searched once per worker, and a text's best
+segmentations combine those of its parts.
 """
 
 from __future__ import annotations
@@ -48,8 +49,12 @@ class Lattice:
                  if not (own.is_control(i) or own.is_unknown(i) or own.is_byte(i))]
         ranks = sorted(plain, key=lambda i: (-own.get_score(i), i))
         total = math.log(sum(1 / k for k in range(1, len(ranks) + 1)))
-        self.pieces = {own.id_to_piece(i): (i, -math.log(k) - total)
+        self.pieces = {own.id_to_piece(i).replace(SPACE, " "): (i, -math.log(k) - total)
                        for k, i in enumerate(ranks, 1)}
+        self.joined = np.zeros((256, 256), bool)
+        for piece in self.pieces:
+            own_bytes = np.frombuffer(piece.encode(), np.uint8)
+            self.joined[own_bytes[:-1], own_bytes[1:]] = True
         self.bytes = [own.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.byte_score = -math.log(len(ranks) + 1) - total
         self.prefixes = {p[:k] for p in self.pieces for k in range(1, len(p) + 1)}
@@ -103,8 +108,7 @@ class Lattice:
         for word in words:
             if word not in self.slots:
                 self.slots[word] = len(self.found)
-                self.found.append(self.search(
-                    word.decode("utf-8", "replace").replace(" ", SPACE)))
+                self.found.append(self.search(word.decode("utf-8", "replace")))
         return [self.slots[w] for w in words]
 
 
@@ -143,7 +147,8 @@ def segmentations(documents: DataFrame, model_path: str, best: int = BEST) -> Da
             raw = np.insert(raw, bounds[:-1], 0x20)
             bounds = bounds + np.arange(len(bounds))
             cut = np.zeros(len(raw) + 1, bool)
-            cut[1:-1] = (raw[1:] == 0x20) & (raw[:-1] != 0x20)
+            # Characters stay whole: bytes from 0x80 to 0xBF continue one.
+            cut[1:-1] = ~lattice.joined[raw[:-1], raw[1:]] & (raw[1:] & 0xC0 != 0x80)
             cut[bounds] = True
             places = np.flatnonzero(cut)
             column = pa.Array.from_buffers(

@@ -6,20 +6,21 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from epizone.llm import (
-    packing, quality, repeats, segmentation, simhash, token_files, tool_calls, vector_graph,
-    weighted_sampling)
+    packing, quality, repeats, segmentation, simhash, token_files, tokens, tool_calls,
+    vector_graph, weighted_sampling)
 from epizone.llm.runtime import ship_package
 
 LONG = " ".join(f"word{k % 97} number{k}" for k in range(400))
 # Made-up texts: null, empty, white space, copies, near copies, a repeated id, other alphabets.
 TEXTS = [(1, LONG), (2, LONG), (3, LONG.replace("number7 ", "other ")), (4, None), (5, ""),
          (6, " \n\t  x"), (7, "Été  à\n la plage 日本 <|endoftext|> 's"), (8, "short text"),
-         (8, "short text"), (9, "a" * 300), (None, "no id")]
+         (8, "short text"), (9, "a" * 300), (None, "no id"), (10, "under▁score, ▁ x")]
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 
 
@@ -39,6 +40,20 @@ def whole_ids(name, end):
                   for i, t in TEXTS)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_of_chunks_are_those_of_whole_texts(name):
+    own = tokens.Encoder(tokens.read_tokenizer(f"{FOLDER}/{name}"))
+    random = np.random.default_rng(5)
+    # Made-up texts of everything that may decide where a word ends.
+    signs = [" ", " ", "\n", "\t", "\r\n", "\u00a0", "\u2003", "a", "No", "é", "×", "÷", "ß", "İ", "Σ",
+             "7", ".", ",", "!", "'s", "'", "\u0301", "日", "…", "_", "\x1c", "\x85", "👍"]
+    texts = ["".join(random.choice(signs, random.integers(0, 12))) for _ in range(20_000)]
+    ids, bounds = own.encode(pa.array(texts), 1)
+    for k, t in enumerate(texts):
+        whole = own.tokenizer.encode(t, add_special_tokens=False).ids
+        assert ids[bounds[k]:bounds[k + 1]].tolist() == [*whole, 1], repr(t)
+
+
 def test_token_files_give_back_the_ids_of_whole_texts(spark, documents, tmp_path):
     path = token_files.write_token_files(
         documents, str(tmp_path / "ids"), f"{FOLDER}/byte_bpe_50k.json", 0)
@@ -124,7 +139,7 @@ def test_segmentations_are_the_best_of_all(documents):
         return [0.0] if not word else [lattice.pieces[word[:k]][1] + s for k in range(
             1, len(word) + 1) if word[:k] in lattice.pieces for s in every(word[k:])]
 
-    word = segmentation.SPACE + "thinking"
+    word = " thinking"
     assert [s for s, _ in lattice.search(word)] == pytest.approx(sorted(every(word))[::-1][:5])
 
 
