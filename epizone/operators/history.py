@@ -153,6 +153,30 @@ def newest_per_location_day(cases: DataFrame, *columns: str) -> DataFrame:
     return pick_per_key(dated, ["location", "report_date"], report_recency(), newest=True)
 
 
+def daily_case_series(cases: DataFrame) -> DataFrame:
+    """Per location and calendar day, without gaps: cases, their increase and its 7-day mean.
+
+    A day without a row of its own (``reported`` false) keeps the count of the day before.
+    The windows order one row per day, so a busy location is no longer than its time span.
+    """
+    counted = cases.select(
+        "fetch_id", "row_no", "fetched_at", "location",
+        parse_report_date("last_updated_date").alias("day"),
+        parse_count("total_cases").alias("total_cases")).where(
+        F.col("day").isNotNull() & F.col("total_cases").isNotNull())
+    newest = pick_per_key(counted, ["location", "day"], report_recency(), newest=True)
+    by_day = Window.partitionBy("location").orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.col("day"))
+    filled = newest.withColumn("_until", until).select(
+        "location", F.explode(F.sequence("day", "_until")).alias("_at"), "day", "total_cases"
+    ).select("location", F.col("_at").alias("day"), (F.col("_at") == F.col("day")).alias("reported"),
+             "total_cases")
+    week = by_day.rowsBetween(-6, 0)
+    return filled.withColumn(
+        "new_cases", F.col("total_cases") - F.lag("total_cases").over(by_day)).withColumn(
+        "mean_new_cases", F.when(F.count("new_cases").over(week) == 7, F.avg("new_cases").over(week)))
+
+
 def cases_per_thousand_history(cases: DataFrame, indicators: DataFrame) -> DataFrame:
     """Per matched location and report date: cumulative cases and cases per thousand.
 

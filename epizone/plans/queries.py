@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from epizone import config
 from epizone.functions.bands import hdi_band
 from epizone.functions.records import json_records
-from epizone.operators import clustering, history, quality, reports
+from epizone.operators import clustering, history, indicators, quality, reports
 from epizone.operators import dedupe as dedupe_ops
 from epizone.operators import requests as requests_ops
 from epizone.operators.dedupe import dedupe_lines, latest_per_key
@@ -319,6 +319,28 @@ def cases_per_thousand_history(spark: SparkSession, tables_dir: str) -> DataFram
                                               tables.read_country_indicators(spark, tables_dir))
 
 
+def daily_case_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-free daily cases per location, with daily increases and their seven-day mean."""
+    return history.daily_case_series(tables.read_case_reports(spark, tables_dir))
+
+
+def repair_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The indicator table with lost decimal points restored, written beside the stored one."""
+    repaired = indicators.restore_decimal_points(tables.read_country_indicators(spark, tables_dir))
+    path = fresh_dir(spark, "repaired-indicators")
+    files.parquet_sink(repaired, path)
+    return spark.read.schema(repaired.schema).parquet(path)
+
+
+def indicator_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each location's indicators across load batches, as written."""
+    versions = indicators.indicator_history(tables.read_country_indicators(spark, tables_dir),
+                                            tables.read_indicator_updates(spark, tables_dir))
+    path = fresh_dir(spark, "indicator-history")
+    files.parquet_sink(versions, path)
+    return spark.read.schema(versions.schema).parquet(path)
+
+
 def stale_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matched locations whose newest report date is over a week behind the feed."""
     return history.stale_locations(tables.read_case_reports(spark, tables_dir),

@@ -143,6 +143,11 @@ checks AS (
          c.location NOT IN (SELECT location FROM country_indicators) AS unknown_location
   FROM case_reports c)"""
 
+# Indicators whose figures may have lost their decimal point.
+_MISSING_POINT = (
+    "population_density", "aged_65_older", "aged_70_older", "gdp_per_capita",
+    "cardiovasc_death_rate", "handwashing_facilities", "human_development_index")
+
 _LINES = """
 lines AS (SELECT DISTINCT ON (fetch_id, row_no) * FROM case_reports)"""
 
@@ -348,6 +353,52 @@ SELECT n.location, d.continent, n.report_date, {_COUNT.format(c='n.total_cases')
        CASE WHEN d.population <> 0
             THEN {_COUNT.format(c='n.total_cases')} / d.population * 1000 END AS cases_per_thousand
 FROM newest n JOIN country_indicators d ON n.location = d.location""",
+    "daily_case_series": f"""
+WITH counted AS (
+  SELECT *, {_DATE.format(c='last_updated_date')} AS day, {_COUNT.format(c='total_cases')} AS n
+  FROM case_reports),
+newest AS (
+  SELECT location, day, n FROM (
+    SELECT *, row_number() OVER (PARTITION BY location, day
+                                 ORDER BY fetched_at DESC, fetch_id DESC, row_no) AS rn
+    FROM counted WHERE day IS NOT NULL AND n IS NOT NULL) WHERE rn = 1),
+days AS (
+  SELECT location, CAST(unnest(generate_series(CAST(min(day) AS TIMESTAMP),
+           CAST(max(day) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM newest GROUP BY location),
+filled AS (
+  SELECT d.location, d.day, n.n IS NOT NULL AS reported,
+         last_value(n.n IGNORE NULLS) OVER (PARTITION BY d.location ORDER BY d.day) AS total_cases
+  FROM days d LEFT JOIN newest n ON d.location = n.location AND d.day = n.day),
+steps AS (
+  SELECT *, total_cases - lag(total_cases) OVER (PARTITION BY location ORDER BY day) AS new_cases
+  FROM filled)
+SELECT *, CASE WHEN row_number() OVER (PARTITION BY location ORDER BY day) > 7
+               THEN avg(new_cases) OVER (PARTITION BY location ORDER BY day
+                                         ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+          END AS mean_new_cases
+FROM steps""",
+    "repair_indicators": "WITH flags AS (SELECT *, " + ", ".join(
+        f"coalesce({c} = floor({c}) AND {c} BETWEEN 1 AND 999999 AND {c} % 10 <> 0, FALSE) AS p_{c}"
+        for c in _MISSING_POINT) + " FROM country_indicators)\nSELECT location, continent, "
+    + ", ".join(f"CASE WHEN p_{c} THEN {c} / 1000 ELSE {c} END AS {c}" if c in _MISSING_POINT else c
+                for c in _INDICATORS.split(", "))
+    + ", CAST(" + " + ".join(f"CAST(p_{c} AS INTEGER)" for c in _MISSING_POINT)
+    + " AS INTEGER) AS repaired FROM flags",
+    "indicator_history": f"""
+WITH sent AS (
+  SELECT location, batch_id AS from_batch, continent, {_INDICATORS} FROM (
+    SELECT *, row_number() OVER (PARTITION BY location, batch_id ORDER BY row_no DESC) AS rn
+    FROM indicator_updates WHERE location IS NOT NULL) WHERE rn = 1
+  UNION ALL SELECT location, NULL, continent, {_INDICATORS} FROM country_indicators),
+compared AS (
+  SELECT *, row(continent, {_INDICATORS}) AS figures,
+         lag(row(continent, {_INDICATORS})) OVER w AS before, row_number() OVER w AS place
+  FROM sent WINDOW w AS (PARTITION BY location ORDER BY from_batch NULLS FIRST))
+SELECT location, row_number() OVER w AS version, from_batch, lead(from_batch) OVER w AS to_batch,
+       continent, {_INDICATORS}
+FROM compared WHERE place = 1 OR figures IS DISTINCT FROM before
+WINDOW w AS (PARTITION BY location ORDER BY from_batch NULLS FIRST)""",
     "stale_locations": f"""
 WITH feed AS (SELECT CAST(max(CAST(fetched_at AS TIMESTAMP)) AS DATE) AS day FROM case_reports),
 per_name AS (
