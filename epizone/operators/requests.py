@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epizone.functions.requests import resolve_request
@@ -31,6 +31,34 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
+def data_age(requests: DataFrame, cases: DataFrame) -> DataFrame:
+    """Per valid request: the newest case file fetched by then, and its age in whole seconds.
+
+    Files and requests are put in order inside each hour; what came before an hour is
+    carried over from one row per hour.  Before the first file both columns are NULL.
+    """
+    answered = distinct_requests(requests).withColumn(
+        "_r", resolve_request("body", "event_table")).where("_r.outcome = 'ok'")
+    files = cases.where(F.col("fetched_at").isNotNull()).groupBy("fetched_at").agg(
+        F.max("fetch_id").alias("fetch_id"))
+    events = answered.select(
+        "request_id", F.col("_r.name").alias("report"), F.col("received_at").alias("at"),
+        F.lit(True).alias("asks")).unionByName(
+        files.select(F.col("fetched_at").alias("at"), F.lit(False).alias("asks"),
+                     F.struct("fetched_at", "fetch_id").alias("file")), allowMissingColumns=True)
+    events = events.withColumn("_hour", F.floor(F.unix_micros("at") / 3_600_000_000))
+    earlier = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = events.groupBy("_hour").agg(F.max("file").alias("_newest")).select(
+        "_hour", F.max("_newest").over(earlier).alias("_carried"))
+    so_far = Window.partitionBy("_hour").orderBy("at", "asks").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    newest = events.withColumn("_inside", F.max("file").over(so_far)).where("asks").join(
+        carried, "_hour", "left").withColumn("_file", F.coalesce("_inside", "_carried"))
+    age = F.unix_micros("at") - F.unix_micros("_file.fetched_at")
+    return newest.select("request_id", "report", F.col("at").alias("received_at"), "_file.fetch_id",
+                         F.floor(age / 1_000_000).cast("long").alias("age_seconds"))
+
+
 def outcome_summary(requests: DataFrame) -> DataFrame:
     """Distinct requests per (report, status, error)."""
     return (serve_requests(distinct_requests(requests))

@@ -354,6 +354,12 @@ def serve_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests_ops.serve_requests(tables.read_report_requests(spark, tables_dir))
 
 
+def data_age_at_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How old the newest fetched case data was when each valid request came."""
+    return requests_ops.data_age(tables.read_report_requests(spark, tables_dir),
+                                 tables.read_case_reports(spark, tables_dir))
+
+
 def request_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct requests per outcome."""
     return requests_ops.outcome_summary(tables.read_report_requests(spark, tables_dir))

@@ -1,8 +1,8 @@
 """Raw to trusted: parse case figures, join the indicators, add the per-capita rate.
 
-The whole transform is one map-only stage: scan, parse, broadcast join of the
-fixed-size indicator table, and the partitioned write.  The only shuffle is the small
-per-continent summary, computed from the written table rather than recomputed.
+The whole transform is one map-only stage: scan, parse and broadcast join of the fixed-size
+indicator table.  One rebalancing shuffle before the partitioned write keeps its files
+well-sized.  The per-continent summary is computed from the written table.
 """
 
 from __future__ import annotations

@@ -106,15 +106,14 @@ def parquet_scan(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 
 def partitioned_parquet_sink(df: DataFrame, path: str, by: str = "continent",
-                             balance_files: bool = False, tasks: int | None = None) -> str:
+                             balance_files: bool = True, tasks: int | None = None) -> str:
     """Overwrite a Parquet dataset with one folder per value of ``by``; NULL keys are kept.
 
-    By default there is no shuffle before the write: each task writes its own rows into
-    the folders it touches (at most one file per folder per task).  ``balance_files``
-    trades a shuffle for fewer, larger files: rows are hash-distributed on ``by`` with
-    a rebalance hint, and adaptive execution splits a large folder's partition into
-    advisory-sized pieces, so no task receives a whole continent.  ``tasks`` instead
-    spreads the rows round-robin over a fixed number of writing tasks.
+    By default rows are distributed on ``by`` with a rebalance hint.  Adaptive execution
+    splits a large folder's partition into advisory-sized pieces, so the number of files
+    follows the data's size and no task receives a whole continent.  Without
+    ``balance_files`` there is no shuffle, and every task writes a file into each folder it
+    touches.  ``tasks`` instead spreads the rows round-robin over a fixed number of tasks.
     """
     out = df
     if tasks:
