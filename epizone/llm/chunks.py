@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,29 @@ def each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Table]]:
             yield row, pa.ipc.open_stream(row.pop("rows")).read_all().combine_chunks()
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Numbers in compressed form: all their first bytes, then all their second ones, and so on."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(planes))
+
+
+def unpacked(data: bytes, form: str) -> np.ndarray:
+    """The numbers of :func:`packed`, of the type they had."""
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    size = np.dtype(form).itemsize
+    return np.ascontiguousarray(planes.reshape(size, -1).T).reshape(-1).view(form)
+
+
+def packed_rising(values: np.ndarray) -> bytes:
+    """Sorted unsigned 64-bit numbers, compressed by the steps between them."""
+    return packed(np.diff(values, prepend=np.uint64(0)))
+
+
+def unpacked_rising(data: bytes) -> np.ndarray:
+    """The numbers of :func:`packed_rising`."""
+    return np.cumsum(unpacked(data, "<u8"), dtype=np.uint64)
+
+
 def with_answers(chunks: DataFrame, answers: DataFrame, size: str, name: str) -> DataFrame:
     """Chunks with the ``answers`` structs that came back for each; the smaller side travels.
 

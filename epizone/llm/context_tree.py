@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epizone.llm import text
-from epizone.llm.chunks import each, gathered, with_answers
+from epizone.llm.chunks import (
+    each, gathered, packed, packed_rising, unpacked, unpacked_rising, with_answers)
 from epizone.llm.quality import held_out
 from epizone.llm.runtime import read_table, stored
 
@@ -124,8 +125,8 @@ def _blocks(keys: np.ndarray, counts: np.ndarray, ranges: np.ndarray, kind: int,
     keys, counts = keys[order], counts[order].astype("<u4")
     return pa.RecordBatch.from_arrays(
         [pa.array([chunk] * len(own), pa.int64()), pa.array([kind] * len(own), pa.int32()),
-         pa.array(own, pa.int32()), pa.array([keys[a:b].tobytes() for a, b in parts], pa.binary()),
-         pa.array([counts[a:b].tobytes() for a, b in parts], pa.binary())],
+         pa.array(own, pa.int32()), pa.array([packed_rising(keys[a:b]) for a, b in parts], pa.binary()),
+         pa.array([packed(counts[a:b]) for a, b in parts], pa.binary())],
         ["chunk", "kind", "range", "keys", "counts"])
 
 
@@ -151,8 +152,8 @@ def _keys(table: pa.Table, kind: int, depth: int) -> tuple[np.ndarray, np.ndarra
 
 def _merged(group: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
     """All blocks of a range: each one's keys, the distinct keys, their counts, and places."""
-    blocks = [np.frombuffer(x.as_buffer(), "<u8") for x in group.column("keys")]
-    counts = np.concatenate([np.frombuffer(x.as_buffer(), "<u4") for x in group.column("counts")])
+    blocks = [unpacked_rising(x.as_buffer()) for x in group.column("keys")]
+    counts = np.concatenate([unpacked(x.as_buffer(), "<u4") for x in group.column("counts")])
     distinct, place = np.unique(np.concatenate(blocks), return_inverse=True)
     return blocks, distinct, np.bincount(place, counts, len(distinct)), place
 
@@ -249,7 +250,7 @@ def score_texts(documents: DataFrame, depth: int = DEPTH, smoothing: float = 0.1
                 distinct, place = np.unique(keys, return_inverse=True)
                 order = np.argsort(_range_of(distinct, kind, depth, ranges), kind="stable")
                 values = np.empty(len(distinct))
-                values[order] = np.concatenate([np.frombuffer(a["answers"], form) for a in sorted(
+                values[order] = np.concatenate([unpacked(a["answers"], form) for a in sorted(
                     row[name], key=lambda a: a["range"])])
                 found.append((values[place], bounds))
             (scores, at), (counts, word_at) = found
@@ -272,7 +273,7 @@ def _replies(group: pa.Table, blocks: list[np.ndarray], values: np.ndarray) -> p
     """Values for all blocks of a range, cut up again by chunk."""
     ends = np.cumsum([len(b) for b in blocks])[:-1]
     return pa.table({"chunk": group.column("chunk"), "range": group.column("range"),
-                     "answers": pa.array([x.tobytes() for x in np.split(values, ends)], pa.binary())})
+                     "answers": pa.array([packed(x) for x in np.split(values, ends)], pa.binary())})
 
 
 def _top_of_tree(evidence: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
