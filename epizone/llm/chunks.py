@@ -17,12 +17,13 @@ from epizone.llm.runtime import stored
 BROADCAST_BYTES = 64 << 20
 
 
-def gathered(documents: DataFrame) -> DataFrame:
-    """``chunk, rows``: the documents as they lie in their partitions, some megabytes a row."""
+def gathered(documents: DataFrame, limit: int = text.SLICE_BYTES) -> DataFrame:
+    """``chunk, rows``: the documents as they lie in their partitions, up to ``limit`` bytes a row."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, batch in enumerate(text.slices(batches)):
+        compressed = pa.ipc.IpcWriteOptions(compression="zstd")
+        for part, batch in enumerate(text.slices(batches, limit=limit)):
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema) as writer:
+            with pa.ipc.new_stream(sink, batch.schema, options=compressed) as writer:
                 writer.write_batch(batch)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int64()), pa.array([sink.getvalue().to_pybytes()])],

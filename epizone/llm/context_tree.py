@@ -22,12 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epizone.llm import text
-from epizone.llm.chunks import (
-    each, gathered, packed, packed_rising, unpacked, unpacked_rising, with_answers)
+from epizone.llm.chunks import each, gathered, packed, packed_rising, unpacked, unpacked_rising
 from epizone.llm.quality import held_out
 from epizone.llm.runtime import read_table, stored
 
 DEPTH = 5
+#: Text in a chunk: the larger, the fewer distinct contexts it asks for.
+CHUNK_BYTES = 16 << 20
 #: Stands for the end of a text; no byte of UTF-8 has this value.
 END = 0xFF
 
@@ -145,9 +146,23 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             found.texts + np.arange(len(found.texts)))
 
 
-def _keys(table: pa.Table, kind: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    texts = table.column("text").combine_chunks()
-    return contexts(texts, depth) if kind == 0 else _tokens(texts)
+def _distinct(table: pa.Table, kind: int, depth: int
+              ) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """The distinct keys of a chunk; for each slice of it, its keys as places there, and bounds."""
+    found = []
+    for part in text.slices(table.to_batches()):
+        keys, bounds = (contexts(part.column("text"), depth) if kind == 0
+                        else _tokens(part.column("text")))
+        own, place = np.unique(keys, return_inverse=True)
+        found.append((own, place.astype(np.int32), bounds))
+    distinct = np.unique(np.concatenate([own for own, _, _ in found]))
+    return distinct, [(np.searchsorted(distinct, own).astype(np.int32)[place], bounds)
+                      for own, place, bounds in found]
+
+
+def _per_text(values: np.ndarray, parts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The sum over each text's keys of their values."""
+    return np.concatenate([text.sums(values[place], bounds) for place, bounds in parts])
 
 
 def _merged(group: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
@@ -169,16 +184,19 @@ def score_texts(documents: DataFrame, depth: int = DEPTH, smoothing: float = 0.1
     """
     if not 2 <= depth <= 7:
         raise ValueError("depth must be from 2 to 7")
-    chunks = gathered(documents.select("doc_id", "held_out", "text"))
-    ranges = min(1024, max(16, chunks.count() // 2))
+    chunks = gathered(documents.select("doc_id", "held_out", "text"), CHUNK_BYTES)
+    ranges = min(1024, max(16, chunks.count() * 2))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, table in each(batches):
             learns = ~table.column("held_out").to_numpy()
             for kind in (0, 1):
-                keys, bounds = _keys(table, kind, depth)
-                distinct, place = np.unique(keys, return_inverse=True)
-                counts = np.bincount(place, np.repeat(learns, np.diff(bounds)), len(distinct))
+                distinct, parts = _distinct(table, kind, depth)
+                counts, at = np.zeros(len(distinct)), 0
+                for place, bounds in parts:
+                    own = learns[at:at + len(bounds) - 1]
+                    counts += np.bincount(place, np.repeat(own, np.diff(bounds)), len(distinct))
+                    at += len(own)
                 yield _blocks(distinct, counts, _range_of(distinct, kind, depth, ranges), kind,
                               row["chunk"])
 
@@ -235,32 +253,31 @@ def score_texts(documents: DataFrame, depth: int = DEPTH, smoothing: float = 0.1
 
     n, v = words_asked.groupBy("range").applyInArrow(sizes, "tokens long, distinct long").agg(
         F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
-    schema = "chunk long, range int, answers binary"
-    known = chunks
-    for questions, answer, name in ((contexts_asked, answer_contexts, "contexts"),
-                                    (words_asked, answer_words, "words")):
-        known = with_answers(known, stored(questions.groupBy("range").applyInArrow(
-            answer, schema), "answers"), "answers", name)
+    schema = "chunk long, kind int, range int, answers binary"
+    answers = contexts_asked.groupBy("range").applyInArrow(answer_contexts, schema).union(
+        words_asked.groupBy("range").applyInArrow(answer_words, schema))
+    # The answers grow with the texts, so both sides are dealt out by chunk.
+    known = chunks.join(answers.groupBy("chunk").agg(
+        F.collect_list(F.struct("kind", "range", "answers")).alias("answers")), "chunk")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, table in each(batches):
             found = []
-            for kind, name, form in ((0, "contexts", "<f4"), (1, "words", "<u4")):
-                keys, bounds = _keys(table, kind, depth)
-                distinct, place = np.unique(keys, return_inverse=True)
+            for kind, form in ((0, "<f4"), (1, "<u4")):
+                distinct, parts = _distinct(table, kind, depth)
                 order = np.argsort(_range_of(distinct, kind, depth, ranges), kind="stable")
                 values = np.empty(len(distinct))
                 values[order] = np.concatenate([unpacked(a["answers"], form) for a in sorted(
-                    row[name], key=lambda a: a["range"])])
-                found.append((values[place], bounds))
-            (scores, at), (counts, word_at) = found
-            score = text.sums(scores, at)
-            base = text.sums(np.log10((counts + smoothing) / (n + smoothing * (v + 1))), word_at)
+                    (a for a in row["answers"] if a["kind"] == kind), key=lambda a: a["range"])])
+                found.append((values, parts, np.concatenate([np.diff(b) for _, b in parts])))
+            (scores, contexts_at, n_bytes), (counts, words_at, n_tokens) = found
+            score = _per_text(scores, contexts_at)
+            base = _per_text(np.log10((counts + smoothing) / (n + smoothing * (v + 1))), words_at)
             yield pa.RecordBatch.from_arrays(
                 [table.column("doc_id").combine_chunks(), table.column("held_out").combine_chunks(),
-                 pa.array(np.diff(word_at)), pa.array(text.sums((counts > 0).astype(np.int64), word_at)),
+                 pa.array(n_tokens), pa.array(_per_text((counts > 0).astype(np.int64), words_at)),
                  pa.array(np.full(len(score), n, np.int64)), pa.array(base), pa.array(score),
-                 pa.array(-score / np.log10(2) / np.diff(at))],
+                 pa.array(-score / np.log10(2) / n_bytes)],
                 ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score",
                  "bits_per_byte"])
 
@@ -272,8 +289,9 @@ def score_texts(documents: DataFrame, depth: int = DEPTH, smoothing: float = 0.1
 def _replies(group: pa.Table, blocks: list[np.ndarray], values: np.ndarray) -> pa.Table:
     """Values for all blocks of a range, cut up again by chunk."""
     ends = np.cumsum([len(b) for b in blocks])[:-1]
-    return pa.table({"chunk": group.column("chunk"), "range": group.column("range"),
-                     "answers": pa.array([packed(x) for x in np.split(values, ends)], pa.binary())})
+    return pa.table({"chunk": group.column("chunk"), "kind": group.column("kind"),
+                     "range": group.column("range"), "answers": pa.array(
+                         [packed(x) for x in np.split(values, ends)], pa.binary())})
 
 
 def _top_of_tree(evidence: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
