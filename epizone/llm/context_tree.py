@@ -29,6 +29,8 @@ from epizone.llm.runtime import read_table, stored
 DEPTH = 5
 #: Text in a chunk: the larger, the fewer distinct contexts it asks for.
 CHUNK_BYTES = 16 << 20
+#: Text whose contexts are spelled out at once.
+SLICE_BYTES = 1 << 20
 #: Stands for the end of a text; no byte of UTF-8 has this value.
 END = 0xFF
 
@@ -150,11 +152,11 @@ def _distinct(table: pa.Table, kind: int, depth: int
               ) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
     """The distinct keys of a chunk; for each slice of it, its keys as places there, and bounds."""
     found = []
-    for part in text.slices(table.to_batches()):
+    for part in text.slices(table.to_batches(), limit=SLICE_BYTES):
         keys, bounds = (contexts(part.column("text"), depth) if kind == 0
                         else _tokens(part.column("text")))
-        own, place = np.unique(keys, return_inverse=True)
-        found.append((own, place.astype(np.int32), bounds))
+        own = pa.array(keys).dictionary_encode()
+        found.append((own.dictionary.to_numpy(), own.indices.to_numpy(), bounds))
     distinct = np.unique(np.concatenate([own for own, _, _ in found]))
     return distinct, [(np.searchsorted(distinct, own).astype(np.int32)[place], bounds)
                       for own, place, bounds in found]
