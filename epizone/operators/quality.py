@@ -127,13 +127,15 @@ def rejected_indicator_rows(updates: DataFrame, indicators: DataFrame) -> DataFr
     already holds it.  The first occurrence per location is one small aggregate that is
     joined back, so a location sent many times never gathers in one window partition.
     """
-    firsts = (updates.where(F.col("location").isNotNull()).groupBy("location")
-              .agg(F.min(F.struct("batch_id", "row_no")).alias("_first")))
-    known = match_flag(updates, indicators, on="location", flag="_stored")
+    named = updates.where(F.col("location").isNotNull())
+    firsts = named.groupBy("location").agg(F.min(F.struct("batch_id", "row_no")).alias("_first"))
+    known = match_flag(named, indicators, on="location", flag="_stored")
     joined = known.join(firsts, "location", "left")
-    reason = (F.when(F.col("location").isNull(), F.lit("null_location"))
-              .when(F.col("_stored"), F.lit("already_stored"))
+    reason = (F.when(F.col("_stored"), F.lit("already_stored"))
               .when(F.col("batch_id") > F.col("_first.batch_id"), F.lit("already_stored"))
               .when(F.col("row_no") > F.col("_first.row_no"), F.lit("repeated_in_batch")))
-    return (joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select("batch_id", "row_no", "location", "reason"))
+    # Rows without a location stay out of the joins, where they would share one key.
+    unnamed = updates.where(F.col("location").isNull()).withColumn("reason", F.lit("null_location"))
+    columns = ["batch_id", "row_no", "location", "reason"]
+    return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        *columns).union(unnamed.select(*columns))
