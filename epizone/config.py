@@ -151,9 +151,10 @@ class ClusterSettings:
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """Largest dimension, in rows, that is broadcast to every task instead of shuffled."""
+    """Largest dimension, in rows and bytes, that is broadcast to every task instead of shuffled."""
 
     broadcast_max_rows: int = 200_000
+    broadcast_max_bytes: int = 256 << 20
 
 
 CLUSTERS = ClusterSettings()

@@ -1,7 +1,7 @@
 """Joins against the indicator dimension and keyed inserts.
 
-The dimension is broadcast only after its row count has been checked against
-``config.JOINS.broadcast_max_rows``; a larger dimension is joined with a shuffle, where
+The dimension is broadcast only after its rows and bytes have been checked against
+``config.JOINS``; a larger dimension is joined with a shuffle, where
 adaptive execution splits the partitions of a hot key on the fact side.
 """
 
@@ -13,15 +13,22 @@ from pyspark.sql import functions as F
 from epizone import config
 
 
-def within_rows(dim: DataFrame, limit: int) -> bool:
-    """Whether ``dim`` has at most ``limit`` rows (counting at most ``limit + 1``)."""
-    return dim.limit(limit + 1).count() <= limit
+def within_limits(dim: DataFrame, max_rows: int, max_bytes: int) -> bool:
+    """Whether ``dim`` is small enough, looking at no more than ``max_rows + 1`` rows.
 
+    A value counts as 8 bytes, and a text as its own length besides.
+    """
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in dim.dtypes if kind == "string"]
+    width = sum(texts, F.lit(8 * len(dim.columns)))
+    rows, size = dim.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(width.cast("long"))).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
 
-def checked_broadcast(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``dim`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
-    limit = config.JOINS.broadcast_max_rows if max_rows is None else max_rows
-    if within_rows(dim, limit):
+
+def checked_broadcast(dim: DataFrame, max_rows: int | None = None,
+                      max_bytes: int | None = None) -> DataFrame:
+    """``dim`` marked for broadcast when it is within both limits, else unchanged."""
+    if within_limits(dim, config.JOINS.broadcast_max_rows if max_rows is None else max_rows,
+                     config.JOINS.broadcast_max_bytes if max_bytes is None else max_bytes):
         return F.broadcast(dim)
     return dim
 
