@@ -5,8 +5,14 @@ ones, pruned so that a neighbour reached through a closer one is left out (robus
 The adjacency lists of all shards are united by vector.  Then every vector is searched for:
 greedily from the shard's medoid, and from where that ends and the vector itself the search
 expands over all edges for as long as it stays in range.  What it finds counts as a link
-only if the exact similarity says so.  An audit compares the links of a sample with brute
-force, and vectors go to more shards until enough of them are found.
+only if the exact similarity says so.
+
+A crowded vector has more others in the search's range than its list of edges can hold.  Its
+edges may all stay in a tight sub-group, and a search would have to visit the whole crowd, so
+it is compared with all vectors of its shards instead, in pieces that are tasks of their own.
+
+An audit compares the links of a sample with brute force.  Vectors go to more shards until
+enough of them are found.
 """
 
 from __future__ import annotations
@@ -28,6 +34,11 @@ CANDIDATES, DEGREE, ALPHA = 48, 16, 1.2
 SLACK = 0.1
 AUDITED, MIN_RECALL = 400, 0.95
 BLOCK = 256
+#: Vectors on either side of a task that compares all of them.
+PIECE = 4096
+#: A shard of so many times the usual size is compared in pieces as a whole.
+LARGE = 4
+LINKS = "row long, n_links long, near long"
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -39,15 +50,23 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def pruned_neighbours(vectors: np.ndarray) -> np.ndarray:
-    """At most ``DEGREE`` neighbours of each vector (-1: none), by robust pruning."""
+def _cosines(vectors: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Similarity of each vector of ``a`` to the one of ``b`` in the same place."""
+    parts = [np.einsum("nd,nd->n", vectors[a[k:k + (1 << 18)]], vectors[b[k:k + (1 << 18)]])
+             for k in range(0, len(a), 1 << 18)]
+    return np.concatenate(parts) if parts else np.empty(0)
+
+
+def pruned_neighbours(vectors: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``DEGREE`` neighbours of each vector (-1: none), by robust pruning; is it crowded."""
     n = len(vectors)
     width = min(CANDIDATES, n - 1)
-    near = np.empty((n, width), np.int64)
+    near, crowded = np.empty((n, width), np.int64), np.empty(n, bool)
     for at in range(0, n, BLOCK):
         close = vectors[at:at + BLOCK] @ vectors.T
         close[np.arange(len(close)), np.arange(at, at + len(close))] = -2
         near[at:at + BLOCK] = np.argpartition(-close, width - 1, axis=1)[:, :width]
+        crowded[at:at + BLOCK] = (close >= least - SLACK).sum(axis=1) > DEGREE
     chosen = np.full((n, DEGREE), -1)
     for at in range(0, n, BLOCK):
         own, mine = near[at:at + BLOCK], vectors[at:at + BLOCK]
@@ -62,18 +81,20 @@ def pruned_neighbours(vectors: np.ndarray) -> np.ndarray:
                 "nd,ncd->nc", vectors[own[who, best]], vectors[own]), 0))
             left[ALPHA * between <= away] = np.inf
             left[who, best] = np.inf
-    return chosen
+    return chosen, crowded
 
 
-def _build(group: pa.Table) -> pa.Table:
-    """Edges of one shard's graph, both ways."""
+def _build(group: pa.Table, least: float) -> pa.Table:
+    """Edges of one shard's graph, both ways, and a row without an edge for each crowded vector."""
     ids = group.column("row").to_numpy()
-    if len(ids) < 2:
-        return pa.table({"row": pa.array([], pa.int64()), "near": pa.array([], pa.int64())})
-    chosen = pruned_neighbours(_matrix(group.column("embedding")))
-    a, k = np.nonzero(chosen >= 0)
-    b = chosen[a, k]
-    return pa.table({"row": np.r_[ids[a], ids[b]], "near": np.r_[ids[b], ids[a]]})
+    a = b = full = np.empty(0, np.int64)
+    if len(ids) > 1:
+        chosen, crowded = pruned_neighbours(_matrix(group.column("embedding")), least)
+        a, k = np.nonzero(chosen >= 0)
+        a, b, full = ids[a], ids[chosen[a, k]], ids[crowded]
+    return pa.table({"row": np.r_[a, b, full],
+                     "near": pa.chunked_array([pa.array(np.r_[b, a]), pa.nulls(len(full), pa.int64())]),
+                     "crowded": np.repeat([False, True], [2 * len(a), len(full)])})
 
 
 def _expand(vectors: np.ndarray, starts: np.ndarray, edges: np.ndarray, least: float,
@@ -89,7 +110,7 @@ def _expand(vectors: np.ndarray, starts: np.ndarray, edges: np.ndarray, least: f
         who = np.repeat(moving, sizes)
         to = edges[np.repeat(starts[at[moving]] - (np.cumsum(sizes) - sizes), sizes)
                    + np.arange(sizes.sum())]
-        close = np.einsum("nd,nd->n", vectors[queries[who]], vectors[to])
+        close = _cosines(vectors, queries[who], to)
         order = np.lexsort((close, who))
         last = np.flatnonzero(np.r_[who[order][1:] != who[order][:-1], len(who) > 0])
         who, to, close = who[order][last], to[order][last], close[order][last]
@@ -105,7 +126,7 @@ def _expand(vectors: np.ndarray, starts: np.ndarray, edges: np.ndarray, least: f
         new = ~seen[who, to]
         who, to = who[new], to[new]
         seen[who, to] = True
-        close = np.einsum("nd,nd->n", vectors[queries[who]], vectors[to])
+        close = _cosines(vectors, queries[who], to)
         hit = close >= least
         found_a.append(queries[who[hit]])
         found_b.append(to[hit])
@@ -144,22 +165,85 @@ def _shards(embeddings: DataFrame, overlap: int) -> DataFrame:
         assign, "row long, copies long, embedding array<float>, shards array<long>")
 
 
+def _compared(placed: DataFrame, least: float) -> DataFrame:
+    """``row, n_links, near``: links of crowded vectors with all others of their shards.
+
+    A shard is dealt into pieces, and each two of them meet in a task of their own.  Vectors
+    that share several shards count in the first; ``near`` is the smallest row reached.
+    """
+    def compare(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        shard, left, right = (k.as_py() for k in key)
+        ids, piece = group.column("row").to_numpy(), group.column("piece").to_numpy()
+        copies, crowded = (group.column(c).to_numpy() for c in ("copies", "crowded"))
+        shards = group.column("shards").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        order = np.argsort(ids)
+        ids, piece, copies, crowded, shards = (
+            x[order] for x in (ids, piece, copies, crowded, shards))
+        vectors = _matrix(group.column("embedding"))[order]
+        mine, others = np.flatnonzero(piece == left), np.flatnonzero(piece == right)
+        links, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        some = max(1, (1 << 24) // shards.shape[1] ** 2)
+        targets = vectors[others].T
+        for at in range(0, len(mine), BLOCK):
+            own = mine[at:at + BLOCK]
+            close = (vectors[own] @ targets >= least) & (crowded[own, None] | crowded[others])
+            close &= own[:, None] != others
+            for x, hits in zip(own, close):
+                roots = label[np.r_[x, others[hits]]]
+                if (roots != roots[0]).any():
+                    joined = np.arange(len(ids))
+                    joined[roots] = roots.min()
+                    label = joined[label]
+            a, b = np.nonzero(close)
+            a, b = own[a], others[b]
+            for k in range(0, len(a), some):
+                x, y = a[k:k + some], b[k:k + some]
+                earlier = ((shards[x][:, :, None] == shards[y][:, None, :])
+                           & (shards[x] < shard)[:, :, None]).any(axis=(1, 2))
+                x, y = x[~earlier], y[~earlier]
+                links += np.bincount(x, copies[y], len(ids)).astype(np.int64)
+                if left != right:
+                    links += np.bincount(y, copies[x], len(ids)).astype(np.int64)
+        met = (links > 0) | (label != np.arange(len(ids)))
+        return pa.table({"row": ids[met], "n_links": links[met], "near": ids[label[met]]})
+
+    members = placed.withColumn("shard", F.explode("shards"))
+    pieces = members.groupBy("shard").agg(
+        F.ceil(F.count(F.lit(1)) / PIECE).cast("int").alias("pieces"),
+        F.max("crowded").alias("any")).where("any").drop("any")
+    return members.join(F.broadcast(pieces), "shard").withColumn(
+        "piece", F.pmod(F.xxhash64("row"), "pieces").cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).select(
+        "shard", F.least("piece", "other").alias("left"), F.greatest("piece", "other").alias("right"),
+        "row", "copies", "embedding", "shards", "crowded", "piece").groupBy(
+        "shard", "left", "right").applyInArrow(compare, LINKS)
+
+
 def graph_links(embeddings: DataFrame, least: float = MIN_COSINE,
                 overlap: int = OVERLAP) -> DataFrame:
-    """``row, n_links, near`` for distinct vectors of one length; rows of all shards they are in.
+    """``row, n_links, near`` for distinct vectors of one length; a row may come several times.
 
-    ``n_links`` adds up to the copies of all linked vectors: two vectors that share several
-    shards count in the first.  ``near`` is the smallest row reached in the shard.
+    ``n_links`` adds up to the copies of all linked vectors, each counted once, whichever of
+    the shards that two vectors share finds their link.  ``near`` joins all linked vectors.
     """
-    placed = stored(_shards(embeddings, overlap), "sharded-vectors")
-    members = placed.withColumn("shard", F.explode("shards"))
-    edges = members.select("shard", "row", "embedding").groupBy("shard").applyInArrow(
-        _build, "row long, near long")
-    lists = stored(edges.groupBy("row").agg(F.collect_set("near").alias("edges")), "adjacency")
+    sharded = stored(_shards(embeddings, overlap), "sharded-vectors")
+    members = sharded.withColumn("shard", F.explode("shards"))
+    usual = overlap * max(SHARD_VECTORS, sharded.count() / MAX_CENTRES)
+    sizes = F.broadcast(stored(members.groupBy("shard").agg(
+        (F.count(F.lit(1)) > LARGE * usual).alias("large")), "shard-sizes"))
+    edges = members.join(sizes.where("NOT large"), "shard").select(
+        "shard", "row", "embedding").groupBy("shard").applyInArrow(
+        lambda group: _build(group, least), "row long, near long, crowded boolean")
+    lists = edges.union(members.join(sizes.where("large"), "shard").select(
+        "row", F.lit(None).cast("long"), F.lit(True))).groupBy("row").agg(
+        F.collect_set("near").alias("edges"), F.max("crowded").alias("crowded"))
+    placed = stored(sharded.join(lists, "row", "left").withColumn(
+        "crowded", F.coalesce("crowded", F.lit(False))), "adjacency")
 
-    def search(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        ids, shard = group.column("row").to_numpy(), key[0].as_py()
-        vectors, n = _matrix(group.column("embedding")), group.num_rows
+    def search(group: pa.Table) -> pa.Table:
+        ids, n = group.column("row").to_numpy(), group.num_rows
+        vectors = _matrix(group.column("embedding"))
+        copies, crowded = (group.column(c).to_numpy() for c in ("copies", "crowded"))
         order = np.argsort(ids)
         edge_lists = group.column("edges").combine_chunks().fill_null([])
         to, sizes = edge_lists.flatten().to_numpy(), edge_lists.value_lengths().to_numpy()
@@ -168,32 +252,21 @@ def graph_links(embeddings: DataFrame, least: float = MIN_COSINE,
         owner = np.repeat(np.arange(n), sizes)[here]
         starts = np.r_[0, np.cumsum(np.bincount(owner, minlength=n))]
         to = order[place][here]
-        shards = group.column("shards").combine_chunks().flatten().to_numpy().reshape(n, -1)
-        copies = group.column("copies").to_numpy()
-        links, label = np.zeros(n, np.int64), np.arange(n)
-        found = [_expand(vectors, starts, to, least, np.arange(k, min(k + BLOCK, n)))
-                 for k in range(0, n, BLOCK)]
+        queries = np.flatnonzero(~crowded)
+        found = [(queries[:0], queries[:0])] + [
+            _expand(vectors, starts, to, least, queries[k:k + BLOCK])
+            for k in range(0, len(queries), BLOCK)]
         a, b = (np.concatenate([f[k] for f in found]) for k in (0, 1))
-        both = np.unique(np.r_[a * n + b, b * n + a])
-        a, b = both // n, both % n
-        a, b = a[a != b], b[a != b]
-        for k in range(0, len(a), 1 << 20):
-            x, y = a[k:k + (1 << 20)], b[k:k + (1 << 20)]
-            shared = np.where((shards[x][:, :, None] == shards[y][:, None, :]).any(axis=2),
-                              shards[x], np.iinfo(np.int64).max).min(axis=1)
-            np.add.at(links, x[shared == shard], copies[y[shared == shard]])
-        while True:
-            least_label = label.copy()
-            np.minimum.at(least_label, a, label[b])
-            least_label = least_label[least_label]
-            if np.array_equal(least_label, label):
-                break
-            label = least_label
-        return pa.table({"row": ids, "n_links": links, "near": ids[label]})
-
-    return members.join(lists, "row", "left").select(
-        "shard", "row", "embedding", "edges", "shards", "copies").groupBy("shard").applyInArrow(
-        search, "row long, n_links long, near long")
+        new = (a != b) & ~crowded[b]
+        a, b = np.r_[a[new], b[new]], np.r_[b[new], a[new]]
+        return pa.table({"row": ids[a], "n_links": copies[b], "near": ids[b]})
+
+    # Vectors that are not crowded have few links, so these can be told apart one by one.
+    searched = placed.withColumn("shard", F.explode("shards")).join(
+        sizes.where("NOT large"), "shard").select(
+        "shard", "row", "embedding", "edges", "copies", "crowded").groupBy("shard").applyInArrow(
+        search, LINKS).distinct()
+    return searched.union(_compared(placed.drop("edges"), least))
 
 
 def audited_recall(embeddings: DataFrame, linked: DataFrame, least: float = MIN_COSINE) -> float:

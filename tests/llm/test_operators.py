@@ -128,6 +128,45 @@ def test_vector_links_are_those_of_all_pairs(spark, documents):
         k: (0, k) for k, _ in odd}
 
 
+def linked_rows(found):
+    """Links of each row and the smallest row of its component."""
+    rows = found.collect()
+    counts, group = {}, {}
+    for r in rows:
+        counts[r.row] = counts.get(r.row, 0) + r.n_links
+        group.setdefault(r.row, r.row), group.setdefault(r.near, r.near)
+    changed = True
+    while changed:
+        changed = False
+        for r in rows:
+            least = min(group[r.row], group[r.near])
+            changed |= group[r.row] != least or group[r.near] != least
+            group[r.row] = group[r.near] = least
+    return counts, group
+
+
+@pytest.mark.parametrize("piece, large", [(4096, 4), (150, 4), (150, 0)])
+def test_links_between_tight_groups_are_found(spark, documents, monkeypatch, piece, large):
+    monkeypatch.setattr(vector_graph, "PIECE", piece)
+    monkeypatch.setattr(vector_graph, "LARGE", large)
+    random = np.random.default_rng(5)
+    far = random.normal(size=(700, 64))
+    # Six groups of 60 and six of 20, each tight, near the other groups of their size.
+    tight = [centre + random.normal(size=(6, 1, 64)) * 0.2 + random.normal(size=(6, size, 64)) * 0.02
+             for centre, size in ((random.normal(size=64), 60), (random.normal(size=64), 20))]
+    vectors = np.concatenate([far, *(t.reshape(-1, 64) for t in tight)]).astype(np.float32)
+    unit = vectors.astype(np.float64)
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    near = (unit @ unit.T >= 0.95) & ~np.eye(len(unit), dtype=bool)
+    own = spark.createDataFrame([(k, 1, v.tolist()) for k, v in enumerate(vectors)],
+                                "row long, copies long, embedding array<float>")
+    for found in (vector_graph.graph_links(own),):
+        counts, group = linked_rows(found)
+        assert [counts.get(k, 0) for k in range(len(unit))] == near.sum(axis=1).tolist()
+        assert {group[k] for k in range(700, 1060)} == {700}
+        assert {group[k] for k in range(1060, 1180)} == {1060}
+
+
 def test_segmentations_are_the_best_of_all(documents):
     rows = segmentation.segmentations(documents, f"{FOLDER}/piece_bpe_32k.model", best=3)
     texts = segmentation.decoded(rows, f"{FOLDER}/piece_bpe_32k.model").where("rank = 0").collect()
