@@ -12,7 +12,7 @@ edges may all stay in a tight sub-group, and a search would have to visit the wh
 it is compared with all vectors of its shards instead, in pieces that are tasks of their own.
 
 An audit compares the links of a sample with brute force.  Vectors go to more shards until
-enough of them are found.
+enough of them are found; if they never are, all vectors are compared.
 """
 
 from __future__ import annotations
@@ -219,6 +219,12 @@ def _compared(placed: DataFrame, least: float) -> DataFrame:
         "shard", "left", "right").applyInArrow(compare, LINKS)
 
 
+def all_links(embeddings: DataFrame, least: float = MIN_COSINE) -> DataFrame:
+    """``row, n_links, near`` as in ``graph_links``, from comparing all vectors."""
+    return _compared(embeddings.withColumn("shards", F.array(F.lit(0).cast("long"))).withColumn(
+        "crowded", F.lit(True)), least)
+
+
 def graph_links(embeddings: DataFrame, least: float = MIN_COSINE,
                 overlap: int = OVERLAP) -> DataFrame:
     """``row, n_links, near`` for distinct vectors of one length; a row may come several times.
@@ -314,11 +320,12 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = MIN_COSINE) -> Dat
     links = None
     for (length,) in classes.select(F.size("embedding")).distinct().collect():
         own = classes.where(F.size("embedding") == length).select("row", "copies", "embedding")
-        overlap = OVERLAP
-        found = stored(graph_links(own, least, overlap), "links")
-        while audited_recall(own, found, least) < MIN_RECALL and overlap < 8 * OVERLAP:
-            overlap *= 2
-            found = stored(graph_links(own, least, overlap), "links")
+        for more in (1, 2, 4, 8):
+            found = stored(graph_links(own, least, more * OVERLAP), "links")
+            if audited_recall(own, found, least) >= MIN_RECALL:
+                break
+        else:
+            found = stored(all_links(own, least), "links")
         links = found if links is None else links.union(found)
     if links is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"),

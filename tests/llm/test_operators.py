@@ -160,13 +160,22 @@ def test_links_between_tight_groups_are_found(spark, documents, monkeypatch, pie
     near = (unit @ unit.T >= 0.95) & ~np.eye(len(unit), dtype=bool)
     own = spark.createDataFrame([(k, 1, v.tolist()) for k, v in enumerate(vectors)],
                                 "row long, copies long, embedding array<float>")
-    for found in (vector_graph.graph_links(own),):
+    for found in (vector_graph.graph_links(own), vector_graph.all_links(own)):
         counts, group = linked_rows(found)
         assert [counts.get(k, 0) for k in range(len(unit))] == near.sum(axis=1).tolist()
         assert {group[k] for k in range(700, 1060)} == {700}
         assert {group[k] for k in range(1060, 1180)} == {1060}
 
 
+def test_all_vectors_are_compared_when_the_audit_fails(spark, documents, monkeypatch):
+    monkeypatch.setattr(vector_graph, "graph_links", lambda own, least, overlap: own.select(
+        "row", F.lit(0).cast("long").alias("n_links"), F.col("row").alias("near")))
+    rows = [(k, [1.0, k / 100]) for k in range(5)]
+    found = vector_graph.near_duplicate_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(4, 0)}
+
+
 def test_segmentations_are_the_best_of_all(documents):
     rows = segmentation.segmentations(documents, f"{FOLDER}/piece_bpe_32k.model", best=3)
     texts = segmentation.decoded(rows, f"{FOLDER}/piece_bpe_32k.model").where("rank = 0").collect()
