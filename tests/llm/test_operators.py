@@ -167,6 +167,20 @@ def test_links_between_tight_groups_are_found(spark, documents, monkeypatch, pie
         assert {group[k] for k in range(1060, 1180)} == {1060}
 
 
+def test_a_link_found_only_in_a_later_shard_counts(spark, documents, monkeypatch):
+    def blind_in_the_first(vectors, starts, edges, least, queries):
+        a, b = np.nonzero(vectors[queries] @ vectors.T >= (least if len(vectors) == 2 else 2))
+        return queries[a], b
+
+    monkeypatch.setattr(vector_graph, "_expand", blind_in_the_first)
+    monkeypatch.setattr(vector_graph, "_shards", lambda own, overlap: own.withColumn(
+        "shards", F.array(F.lit(0), F.when(F.col("row") < 2, 1).otherwise(2)).cast("array<long>")))
+    own = spark.createDataFrame([(0, 1, [1.0, 0.0]), (1, 5, [1.0, 0.1]), (2, 1, [0.0, 1.0])],
+                                "row long, copies long, embedding array<float>")
+    counts, _ = linked_rows(vector_graph.graph_links(own))
+    assert counts == {0: 5, 1: 1}
+
+
 def test_all_vectors_are_compared_when_the_audit_fails(spark, documents, monkeypatch):
     monkeypatch.setattr(vector_graph, "graph_links", lambda own, least, overlap: own.select(
         "row", F.lit(0).cast("long").alias("n_links"), F.col("row").alias("near")))
