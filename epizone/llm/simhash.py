@@ -148,15 +148,17 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS,
 
 def one_of_each_group(documents: DataFrame, words: int = SHINGLE_WORDS,
                       max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``documents`` with only the smallest ``doc_id`` of each near-duplicate group.
+    """``documents`` with one row of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    Rows that repeat both ``doc_id`` and text are one document.  Documents with a null id
-    stay, one for each text, unless their group has a document with an id.
+    A row is known by its id and a digest of its text, so repeated and null ids keep no other
+    row of a group.  Null ids come last; rows that repeat both id and text are one document.
     """
-    groups = near_duplicates(documents, words, max_distance)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(
-        F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("_rows"))
-    found = documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
+                   F.unhex(F.md5("text")).alias("digest"))
+    groups = near_duplicates(documents.select(key.alias("doc_id"), "text"), words, max_distance)
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).groupBy(
+        F.col("doc_id").alias("_kept")).agg(F.count(F.lit(1)).alias("_rows"))
+    found = documents.withColumn("_key", key).join(kept, F.col("_key") == F.col("_kept"))
     single = found.where("_rows = 1").select(*documents.columns)
     repeated = found.where("_rows > 1").select(*documents.columns)
     return single.union(repeated.dropDuplicates(["doc_id", "text"]))

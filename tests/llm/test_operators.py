@@ -128,6 +128,17 @@ def test_vector_links_are_those_of_all_pairs(spark, documents):
         k: (0, k) for k, _ in odd}
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, documents):
+    # Made-up near copies of two texts, with repeated and null ids, and a text of its own.
+    other = " ".join(f"thing{k % 89} item{k}" for k in range(400))
+    rows = [(3, LONG), (7, LONG.replace("number399", "seven")), (7, other), (7, other),
+            (8, other.replace("item399", "nine")), (None, LONG.replace("number399", "eight")),
+            (None, "a text of its own"), (None, "a text of its own"), (None, None), (None, "")]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.text or "") for r in kept) == sorted(
+        [("3", LONG), ("7", other), ("None", "a text of its own"), ("None", "")])
+
+
 def linked_rows(found):
     """Links of each row and the smallest row of its component."""
     rows = found.collect()
