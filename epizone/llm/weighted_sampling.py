@@ -107,7 +107,8 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     The last third of a text's characters gives way to as many first ones of the next
     document's.  Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint``,
     and ``near_edited`` and ``near_next``, the likeness to the edited text and to the next
-    document.
+    document.  With ``SAMPLES`` draws a likeness p has a standard error of sqrt(p (1 - p) / SAMPLES),
+    at most 0.09 for 32.
     """
     documents = read_table(spark, tables_dir, "documents")
     n = F.length("text")
