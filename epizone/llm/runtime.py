@@ -6,7 +6,7 @@ import os
 import shutil
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import epizone
@@ -46,6 +46,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def renamed_apart(df: DataFrame, *keep: str) -> tuple[DataFrame, list[Column]]:
+    """``df`` with every column but ``keep`` renamed, so that no step's own columns clash with it.
+
+    Also returns the expressions that give all columns their names back.
+    """
+    names = {c: c if c in keep else f"column {k}" for k, c in enumerate(df.columns)}
+    return (df.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()]),
+            [F.col(f"`{n}`").alias(c) for c, n in names.items()])
+
+
 def with_running_total(df: DataFrame, value: str, out: str, order: list[str],
                        by: str | None = None) -> DataFrame:
     """Add the sum of ``value`` over all earlier rows, in ``order``, per ``by`` when given.

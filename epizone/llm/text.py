@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text handled at once inside a task, so that memory doesn't follow the batch size.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -29,10 +29,15 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``limit`` bytes of text (a longer text stands alone)."""
+    """The same rows in batches of about ``limit`` bytes of text (a longer text stands alone).
+
+    ``column`` may also hold lists, whose numbers count four bytes each.
+    """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(
-            zero_copy_only=False)
+        values = batch.column(column)
+        sizes = (pc.multiply(pc.list_value_length(values), 4) if pa.types.is_list(values.type)
+                 else pc.binary_length(values))
+        sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64)
         ends = np.cumsum(sizes)
         start = 0
         while start < batch.num_rows:
@@ -52,10 +57,15 @@ class Words:
 
     def encoded(self) -> tuple[np.ndarray, list[bytes]]:
         """Each word as an index into the distinct words, and those."""
+        codes, distinct = self.encoded_column()
+        return codes, distinct.to_pylist()
+
+    def encoded_column(self) -> tuple[np.ndarray, pa.Array]:
+        """The same, with the distinct words as a column of bytes."""
         column = pa.Array.from_buffers(
             pa.large_binary(), len(self.offsets) - 1,
             [None, pa.py_buffer(self.offsets), pa.py_buffer(self.values)]).dictionary_encode()
-        return column.indices.to_numpy(), column.dictionary.to_pylist()
+        return column.indices.to_numpy(), column.dictionary
 
     def joined(self) -> tuple[bytes, np.ndarray, np.ndarray]:
         """The words with one space between, and where each starts and ends there."""
@@ -67,10 +77,10 @@ class Words:
         return out.tobytes(), starts, starts + lengths
 
 
-def words(texts: pa.Array, lower: bool = True) -> Words:
-    """Split texts at ASCII white space; ``lower`` turns A-Z into a-z."""
+def words(texts: pa.Array, lower: bool = True, space: np.ndarray = IS_SPACE) -> Words:
+    """Split texts at bytes marked in ``space``, ASCII white space; ``lower`` turns A-Z into a-z."""
     raw, bounds = utf8(texts)
-    space = IS_SPACE[raw]
+    space = space[raw]
     edge = np.zeros(len(raw) + 1, bool)
     edge[bounds] = True
     opens, closes = edge[:-1].copy(), edge[1:].copy()
