@@ -33,6 +33,8 @@ from epizone.session import fresh_dir
 ARCHIVE_BYTES = 1 << 30
 #: Captures in one block of the index.
 BLOCK_CAPTURES = 3000
+#: Compressed captures that one task reads.
+TASK_BYTES = 32 << 20
 #: Neighbouring ranges of an archive are read together up to this size.
 READ_BYTES = 1 << 20
 
@@ -256,8 +258,11 @@ def read_captures(spark: SparkSession, path: str, found: DataFrame) -> DataFrame
         if file:
             file.close()
 
-    return found.select("archive", "offset", "length").repartitionByRange(
-        "archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(
+    # Places are tiny beside what they lead to, so their own size can't tell how many tasks to use.
+    places = stored(found.select("archive", "offset", "length"), "capture-places")
+    tasks = (places.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1
+    return places.repartitionByRange(
+        max(tasks, spark.sparkContext.defaultParallelism), "archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(
         read, "record_id string, url string, record_type string, payload_bytes long, "
               "payload_digest string, refers_to string, payload binary")
 
