@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from epizone.llm import text
 from epizone.llm.runtime import stored
 
+#: Text that one chunk holds.
+CHUNK_BYTES = 4 << 20
 #: Answers up to this size travel to the chunks; beyond it the chunks travel to them.
 BROADCAST_BYTES = 64 << 20
 
 
-def gathered(documents: DataFrame, limit: int = text.SLICE_BYTES) -> DataFrame:
+def gathered(documents: DataFrame, limit: int = CHUNK_BYTES) -> DataFrame:
     """``chunk, rows``: the documents as they lie in their partitions, up to ``limit`` bytes a row."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressed = pa.ipc.IpcWriteOptions(compression="zstd")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from epizone.llm import text
 from epizone.llm.chunks import each, gathered, with_answers
-from epizone.llm.runtime import read_table, stored
+from epizone.llm.runtime import read_table, renamed_apart, stored
 
 REPEAT_BYTES = 100
 #: Residues whose differences hit every step of the period once.
@@ -36,17 +36,19 @@ STRETCH = 32
 
 _TERMS = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
-_POWERS: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+#: Text in one chunk; where most of it repeats, a worker needs some 80 bytes for each of these.
+CHUNK_BYTES = 2 << 20
+#: Strings named at once, so that the steps between need little memory.
+NAMED = 1 << 16
+#: Powers are put together from those below this and the multiples of it.
+_STEP = 1 << 12
 
 
-def _powers(n: int) -> list[np.ndarray]:
-    """Powers of the hash's base and of its inverse, kept by the worker."""
-    if len(_POWERS[0]) < n:
-        for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
-            factors = np.full(n, base, np.uint64)
-            factors[0] = 1
-            _POWERS[k] = np.cumprod(factors, dtype=np.uint64)
-    return _POWERS
+def _powers(base: int, factor: int, count: int) -> np.ndarray:
+    """``base`` to the power of 0, ``factor``, 2 ``factor``, ... (``count`` numbers)."""
+    steps = np.full(max(count, 1), pow(base, factor, 1 << 64), np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps, dtype=np.uint64)
 
 
 def _mixed(names: np.ndarray) -> np.ndarray:
@@ -55,29 +57,46 @@ def _mixed(names: np.ndarray) -> np.ndarray:
 
 
 class Chunk:
-    """The texts of one chunk as bytes, with what the steps learn about their positions."""
+    """The texts of one chunk as bytes, with what names any string in them.
+
+    It keeps nine bytes of memory for each byte of text.
+    """
 
     def __init__(self, texts: pa.Array, length: int):
         self.length = length
         self.raw, self.bounds = text.utf8(texts)
         n = len(self.raw)
-        self.powers, self.inverse = _powers(n + 1)
         self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_TERMS[self.raw] * self.powers[:n], out=self.sums[1:])
-        self.ends = np.repeat(self.bounds[1:], np.diff(self.bounds))
+        np.take(_TERMS, self.raw, out=self.sums[1:])
+        low, high = _powers(_BASE, 1, _STEP), _powers(_BASE, _STEP, n // _STEP + 1)
+        for k, factor in enumerate(high):
+            part = self.sums[1 + k * _STEP:1 + (k + 1) * _STEP]
+            part *= low[:len(part)] * factor
+        np.cumsum(self.sums, out=self.sums)
+        inverse = pow(_BASE, -1, 1 << 64)
+        self.low, self.high = _powers(inverse, 1, _STEP), _powers(inverse, _STEP, n // _STEP + 1)
 
     def names(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """64-bit names of the strings between ``starts`` and ``ends``."""
-        return _mixed((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
+        found = np.empty(len(starts), np.uint64)
+        for k in range(0, len(starts), NAMED):
+            a, b = starts[k:k + NAMED], ends[k:k + NAMED]
+            found[k:k + NAMED] = _mixed((self.sums[b] - self.sums[a]) * self.low[a % _STEP]
+                                        * self.high[a // _STEP])
+        return found
+
+    def ends(self, at: np.ndarray) -> np.ndarray:
+        """Where the texts around these positions end."""
+        return self.bounds[np.searchsorted(self.bounds, at, "right")]
 
     def sampled(self) -> tuple[np.ndarray, np.ndarray]:
         """Sampled positions and the names of their prefixes."""
-        begins = self.bounds[:-1].repeat(np.diff(self.bounds))
-        member = np.zeros(PERIOD, bool)
-        member[list(COVER)] = True
         prefix = self.length - PERIOD + 1
-        at = np.arange(len(self.raw))
-        at = at[member[(at - begins) % PERIOD] & (at + prefix <= self.ends)]
+        whole, rest = np.divmod(np.diff(self.bounds) - prefix, PERIOD)
+        counts = np.maximum(whole * len(COVER) + np.searchsorted(COVER, rest, "right"), 0)
+        own = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        turn, step = np.divmod(own, len(COVER))
+        at = np.repeat(self.bounds[:-1], counts) + turn * PERIOD + np.array(COVER)[step]
         return at, self.names(at, at + prefix)
 
     def near(self, sampled: np.ndarray) -> np.ndarray:
@@ -85,8 +104,8 @@ class Chunk:
         change = np.zeros(len(self.raw) + 1, np.int32)
         np.add.at(change, np.maximum(sampled - PERIOD + 1, 0), 1)
         np.add.at(change, sampled + 1, -1)
-        at = np.flatnonzero(np.cumsum(change[:-1]) > 0)
-        return at[at + self.length <= self.ends[at]]
+        at = np.flatnonzero(np.cumsum(change[:-1], dtype=np.int32) > 0)
+        return at[at + self.length <= self.ends(at)]
 
     def stretches(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First index in ``at`` of each stretch of neighbouring positions, and its name."""
@@ -95,7 +114,7 @@ class Chunk:
         own = self.names(at, at + self.length)
         new = own % np.uint64(STRETCH) == 0
         new[0] = True
-        new[1:] |= (np.diff(at) != 1) | (self.ends[at[1:]] != self.ends[at[:-1]])
+        new[1:] |= (np.diff(at) != 1) | (np.diff(self.ends(at)) != 0)
         first = np.r_[np.flatnonzero(new), len(at)]
         return first, self.names(at[first[:-1]], at[first[1:] - 1] + self.length)
 
@@ -188,8 +207,9 @@ def mark_repeats(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     documents = documents.select(*columns)
 
     order = F.col("doc_id").asc_nulls_last()
-    chunks = gathered(documents.repartitionByRange(order).sortWithinPartitions(order, "text"))
-    ranges = 1 << min(12, max(4, (chunks.count() // 4).bit_length()))
+    chunks = gathered(documents.repartitionByRange(order).sortWithinPartitions(order, "text"),
+                      CHUNK_BYTES)
+    ranges = 1 << min(12, max(4, (chunks.count() // 8).bit_length()))
 
     def ask(known: DataFrame, steps: int, kind: str) -> DataFrame:
         def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +234,7 @@ def mark_repeats(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
             change = np.zeros(len(chunk.raw) + 1, np.int32)
             np.add.at(change, starts, 1)
             np.add.at(change, starts + length, -1)
-            gone = np.cumsum(change[:-1]) > 0
+            gone = np.cumsum(change[:-1], dtype=np.int32) > 0
             spans, kept = [], []
             for a, b in zip(chunk.bounds, chunk.bounds[1:]):
                 edges = np.flatnonzero(np.diff(gone[a:b].astype(np.int8), prepend=0, append=0))
@@ -232,18 +252,22 @@ def mark_repeats(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
 
 
 def without_repeats(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
-    """``documents`` with repeated passages cut out of ``text``; characters cut in two go too."""
-    columns = documents.columns
+    """``documents`` with repeated passages cut out of ``text``; characters cut in two go too.
+
+    Null texts stay null.  Other columns come back as they were, whatever their names.
+    """
+    plain, restored = renamed_apart(documents, "doc_id", "text")
+    columns = plain.columns
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text.slices(batches):
             texts = [None if old is None else new.decode("utf-8", "ignore") for old, new in
                      zip(batch.column("text").to_pylist(), batch.column("kept").to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(texts, pa.string()) if c == "text" else batch.column(c)
                  for c in columns], columns)
 
-    return mark_repeats(documents, length).mapInArrow(whole, documents.schema)
+    return mark_repeats(plain, length).mapInArrow(whole, plain.schema).select(*restored)
 
 
 def repeat_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

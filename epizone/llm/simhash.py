@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from epizone.llm import text
 from epizone.llm.components import connected_components
-from epizone.llm.runtime import read_table, stored
+from epizone.llm.runtime import read_table, renamed_apart, stored
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
+#: Shingles hashed at once inside a task, so that long texts need no more memory for it.
+HASHED = 1 << 16
 #: Fingerprints compared at once inside a task.
 BLOCK = 1024
 
@@ -42,19 +44,22 @@ def fingerprints(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
             n_words = np.diff(found.texts)
             counts = np.where(n_words > 0, np.maximum(n_words - words + 1, 1), 0)
             bounds = np.r_[0, np.cumsum(counts)]
-            first = np.repeat(found.texts[:-1] - bounds[:-1], counts) + np.arange(bounds[-1])
-            last = np.minimum(first + words, np.repeat(found.texts[1:], counts)) - 1
+            ones = np.zeros((batch.num_rows, 64), np.int64)
             view, digest = memoryview(joined), xxhash.xxh64_intdigest
-            hashes = np.fromiter(
-                (digest(view[a:b], HASH_SEED)
-                 for a, b in zip(starts[first].tolist(), ends[last].tolist())),
-                "<u8", len(first))
-            bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-            full = np.flatnonzero(counts)
-            majority = np.zeros((batch.num_rows, 64), bool)
-            if len(full):
-                ones = np.add.reduceat(bits, bounds[full], axis=0, dtype=np.int64)
-                majority[full] = 2 * ones > counts[full, None]
+            for at in range(0, int(bounds[-1]), HASHED):
+                shingles = np.arange(at, min(at + HASHED, int(bounds[-1])))
+                owner = np.searchsorted(bounds, shingles, "right") - 1
+                first = found.texts[owner] + shingles - bounds[owner]
+                last = np.minimum(first + words, found.texts[owner + 1]) - 1
+                hashes = np.fromiter(
+                    (digest(view[a:b], HASH_SEED)
+                     for a, b in zip(starts[first].tolist(), ends[last].tolist())),
+                    "<u8", len(first))
+                bits = np.unpackbits(
+                    hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+                own, begins = np.unique(owner, return_index=True)
+                ones[own] += np.add.reduceat(bits, begins, axis=0, dtype=np.int64)
+            majority = 2 * ones > counts[:, None]
             packed = np.packbits(majority, axis=1, bitorder="little").reshape(-1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(packed.view("<i8"))], ["doc_id", "fingerprint"])
@@ -152,16 +157,18 @@ def one_of_each_group(documents: DataFrame, words: int = SHINGLE_WORDS,
 
     A row is known by its id and a digest of its text, so repeated and null ids keep no other
     row of a group.  Null ids come last; rows that repeat both id and text are one document.
+    Other columns come back as they were, whatever their names.
     """
+    plain, restored = renamed_apart(documents, "doc_id", "text")
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
                    F.unhex(F.md5("text")).alias("digest"))
-    groups = near_duplicates(documents.select(key.alias("doc_id"), "text"), words, max_distance)
+    groups = near_duplicates(plain.select(key.alias("doc_id"), "text"), words, max_distance)
     kept = groups.where(F.col("doc_id") == F.col("component_id")).groupBy(
-        F.col("doc_id").alias("_kept")).agg(F.count(F.lit(1)).alias("_rows"))
-    found = documents.withColumn("_key", key).join(kept, F.col("_key") == F.col("_kept"))
-    single = found.where("_rows = 1").select(*documents.columns)
-    repeated = found.where("_rows > 1").select(*documents.columns)
-    return single.union(repeated.dropDuplicates(["doc_id", "text"]))
+        F.col("doc_id").alias("kept")).agg(F.count(F.lit(1)).alias("rows"))
+    found = plain.withColumn("key", key).join(kept, F.col("key") == F.col("kept"))
+    single = found.where("rows = 1").select(*plain.columns)
+    repeated = found.where("rows > 1").select(*plain.columns)
+    return single.union(repeated.dropDuplicates(["doc_id", "text"])).select(*restored)
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,6 +36,8 @@ SAMPLE_BYTES = 64 << 10
 SHARD_SCHEMA = ("first_doc_id long, part int, n_tokens long, doc_ids array<long>, "
                 "token_counts array<long>, offsets array<long>, frames binary, "
                 "dictionary_sha256 string")
+#: Text whose ids share one row of a file.
+SHARD_BYTES = 4 << 20
 
 
 def train_dictionary(documents: DataFrame, tokenizer_path: str, end_id: int) -> bytes:
@@ -65,7 +67,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
         own = encoder(shared.value[0])
         packer = zstandard.ZstdCompressor(
             level=1, dict_data=zstandard.ZstdCompressionDict(shared.value[1]))
-        for part, batch in enumerate(text.slices(batches)):
+        for part, batch in enumerate(text.slices(batches, limit=SHARD_BYTES)):
             ids, bounds = own.encode(batch.column("text"), end_id)
             data = memoryview(ids.astype(kind).tobytes())
             at = (bounds * int(kind[-1])).tolist()

@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epizone.llm import text
 
-#: Distinct chunks a worker remembers; beyond it the memory starts afresh.
-REMEMBERED = 1_500_000
+#: Memory for the chunks a worker remembers; beyond it the memory starts afresh.
+REMEMBERED_BYTES = 64 << 20
+#: What a remembered chunk takes beside its own bytes and ids.
+CHUNK_BYTES = 160
 
 # Bytes after which a cut before the space is safe: neither ASCII white space nor the first
 # byte of a character that Unicode counts as white space.
@@ -73,12 +75,13 @@ class Encoder:
 
     def forget(self) -> None:
         self.slots: dict[bytes, int] = {}
+        self.size = 0
         self.starts = np.zeros(1, np.int64)
         self.ids = np.empty(0, np.uint32)
 
     def learn(self, chunks: list[bytes]) -> np.ndarray:
         """The slot of each of the distinct ``chunks``, tokenising those not seen before."""
-        if len(self.slots) + len(chunks) > REMEMBERED:
+        if self.size > REMEMBERED_BYTES:
             self.forget()
         new = [c for c in chunks if c not in self.slots]
         if new:
@@ -90,6 +93,7 @@ class Encoder:
             self.starts = np.concatenate(
                 [self.starts, self.starts[-1] + np.cumsum(lengths)])
             self.ids = np.concatenate([self.ids, flat])
+            self.size += sum(map(len, new)) + flat.nbytes + CHUNK_BYTES * len(new)
         return np.fromiter(map(self.slots.__getitem__, chunks), np.int64, len(chunks))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,10 +108,11 @@ class Encoder:
             pa.large_binary(), len(places) - 1,
             [None, pa.py_buffer(places), pa.py_buffer(raw)]).dictionary_encode()
         slots = self.learn(column.dictionary.to_pylist())[column.indices.to_numpy()]
-        lengths = np.diff(self.starts)[slots]
+        first = self.starts[slots]
+        lengths = self.starts[slots + 1] - first
         ends = np.cumsum(lengths)
         total = int(ends[-1]) if len(ends) else 0
-        ids = self.ids[np.repeat(self.starts[slots] - (ends - lengths), lengths)
+        ids = self.ids[np.repeat(first - (ends - lengths), lengths)
                        + np.arange(total)]
         text_ends = np.r_[0, ends][np.searchsorted(places, bounds[1:])]
         ids = np.insert(ids, text_ends, end_id)

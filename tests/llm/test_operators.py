@@ -201,19 +201,67 @@ def test_all_vectors_are_compared_when_the_audit_fails(spark, documents, monkeyp
     assert {(r.n_links, r.component_id) for r in found} == {(4, 0)}
 
 
-def test_segmentations_are_the_best_of_all(documents):
-    rows = segmentation.segmentations(documents, f"{FOLDER}/piece_bpe_32k.model", best=3)
-    texts = segmentation.decoded(rows, f"{FOLDER}/piece_bpe_32k.model").where("rank = 0").collect()
+def test_segmentations_are_the_best_of_all(spark, documents):
+    path = f"{FOLDER}/piece_bpe_32k.model"
+    rows = segmentation.segmentations(documents, path, best=3)
+    texts = segmentation.decoded(rows, path).where("rank = 0").collect()
     assert sorted((str(r.doc_id), r.text) for r in texts) == sorted((str(i), t or "") for i, t in TEXTS)
-    with open(f"{FOLDER}/piece_bpe_32k.model", "rb") as file:
-        lattice = segmentation.Lattice(file.read(), 5)
-
-    def every(word):
-        return [0.0] if not word else [lattice.pieces[word[:k]][1] + s for k in range(
-            1, len(word) + 1) if word[:k] in lattice.pieces for s in every(word[k:])]
-
-    word = " thinking"
-    assert [s for s, _ in lattice.search(word)] == pytest.approx(sorted(every(word))[::-1][:5])
+    import sentencepiece
+
+    own = sentencepiece.SentencePieceProcessor(model_file=path)
+    plain = [i for i in range(own.get_piece_size())
+             if not (own.is_control(i) or own.is_unknown(i) or own.is_byte(i))]
+    ranks = {own.id_to_piece(i).replace("\u2581", " "): (i, k) for k, i in enumerate(
+        sorted(plain, key=lambda i: (-own.get_score(i), i)), 1)}
+    total = np.log(sum(1 / k for k in range(1, len(ranks) + 1)))
+
+    def every(part):
+        if not part:
+            return [(0.0, ())]
+        found = [(-np.log(ranks[part[:k]][1]) - total, (ranks[part[:k]][0],), part[k:])
+                 for k in range(1, len(part) + 1) if part[:k] in ranks]
+        if part[0] not in ranks:
+            spelled = tuple(own.piece_to_id(f"<0x{b:02X}>") for b in part[0].encode())
+            found.append((len(spelled) * (-np.log(len(ranks) + 1) - total), spelled, part[1:]))
+        return [(s + rest, ids + after) for s, ids, left in found for rest, after in every(left)]
+
+    # Made-up texts short enough to list all their segmentations.
+    odd = ["thinking, so", "aaaaaa", "a\u65e5b", "x", "", "So. A? b", "\U0001f44d", "it's  ok", "(a)b;c"]
+    found = segmentation.segmentations(
+        spark.createDataFrame(list(enumerate(odd)), "doc_id int, text string"), path, best=3).collect()
+    for k, own in enumerate(odd):
+        expected = dict((ids, score) for score, ids in every(" " + own))
+        mine = sorted((r.rank, r.score, tuple(r.ids)) for r in found if r.doc_id == k)
+        assert [s for _, s, _ in mine] == pytest.approx(sorted(expected.values())[::-1][:3], abs=1e-5)
+        assert all(expected[ids] == pytest.approx(s, abs=1e-5) for _, s, ids in mine)
+        assert len({ids for _, _, ids in mine}) == len(mine)
+
+
+def test_columns_that_share_names_with_steps_come_back(documents):
+    odd = {c: F.col("doc_id") * k for k, c in enumerate(
+        ("kept", "spans", "key", "rows", "_key", "a.b", "component_id", "fingerprint"), 2)}
+    own = documents.where("doc_id is not null").withColumns({f"{c}": x for c, x in odd.items()})
+    for operator in (repeats.without_repeats, simhash.one_of_each_group):
+        rows = operator(own).collect()
+        assert rows and all(r[c] == r.doc_id * k for r in rows for k, c in enumerate(odd, 2))
+        assert list(rows[0].asDict()) == own.columns
+
+
+def test_many_equal_segmentations_do_not_widen_the_search(spark):
+    long = "a" * 5000
+    rows = segmentation.segmentations(
+        spark.createDataFrame([(1, long)], "doc_id long, text string"), f"{FOLDER}/piece_bpe_32k.model")
+    assert [r.rank for r in rows.collect()] == [0, 1, 2]
+
+
+def test_long_texts_are_hashed_in_steps(spark, documents, monkeypatch):
+    whole = {(r.doc_id, r.fingerprint) for r in simhash.fingerprints(documents).collect()}
+    text = " ".join(t or "" for _, t in TEXTS)
+    rows = spark.createDataFrame([(1, text * 400), (2, ""), (3, text)], "doc_id long, text string")
+    own = simhash.fingerprints(rows).collect()
+    assert own[1].fingerprint == 0 and len(whole) == len({i for i, _ in TEXTS})
+    monkeypatch.setattr(simhash, "HASHED", 7)
+    assert {(r.doc_id, r.fingerprint) for r in simhash.fingerprints(documents).collect()} == whole
 
 
 def test_equal_texts_have_equal_samples(documents):
