@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from epizone import config
 from epizone.functions.bands import hdi_band
 from epizone.functions.records import json_records
-from epizone.operators import clustering, history, indicators, quality, reports
+from epizone.operators import (
+    cluster_counts, clustering, expected, history, indicators, quality, reports)
 from epizone.operators import dedupe as dedupe_ops
 from epizone.operators import requests as requests_ops
 from epizone.operators.dedupe import dedupe_lines, latest_per_key
+from epizone.operators.joins import enrich_left_join
 from epizone.operators.joins import insert_if_absent as insert_absent_rows
-from epizone.plans import ingest, refresh
+from epizone.plans import changes, ingest, refresh
 from epizone.plans import refined as refined_plan
 from epizone.plans import trusted as trusted_plan
 from epizone.session import fresh_dir, table_path
@@ -134,6 +136,11 @@ def scaled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         "location", "hdi_scaled", "gdp_scaled", "density_scaled")
 
 
+def cluster_count_choice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well one to ten k-means clusters fit the trusted rows."""
+    return cluster_counts.cluster_costs(trusted_input(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- latest report per location
 
 def latest_report_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,6 +202,14 @@ def hdi_band_by_continent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.band_by_group(latest_trusted_input(spark, tables_dir))
 
 
+def expected_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each location's newest rate beside the one that its repaired indicators suggest."""
+    repaired = indicators.restore_decimal_points(tables.read_country_indicators(spark, tables_dir))
+    rows = latest_trusted_input(spark, tables_dir).drop(*config.CLUSTER_FEATURES)
+    return expected.expected_rates(enrich_left_join(
+        rows, repaired.select("location", *config.CLUSTER_FEATURES)))
+
+
 def hdi_band_of_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every indicator location with its development-index band (NULL index, NULL band)."""
     dim = tables.read_country_indicators(spark, tables_dir)
@@ -491,6 +506,17 @@ def merge_reports_by_location(spark: SparkSession, tables_dir: str) -> DataFrame
     return ingest.merge_into_keyed_table(spark, keyed, cases, version=2)
 
 
+#: 2025-01-01 00:00 UTC in epoch seconds: files fetched before are in the first refresh.
+FIRST_REFRESH = 1735689600
+
+
+def report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a refresh with the files since 2025 changed in the published reports."""
+    rows = trusted_input(spark, tables_dir)
+    early = rows.where(F.col("fetched_at") < F.timestamp_seconds(F.lit(FIRST_REFRESH)))
+    return changes.refresh_changes(spark, early, rows, fresh_dir(spark, "refined"))
+
+
 def _refresh_sources(spark: SparkSession, tables_dir: str):
     return refresh.RefreshSources(cases=table_path(tables_dir, "case_reports"),
                                   cases_format="parquet",

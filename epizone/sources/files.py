@@ -7,11 +7,16 @@ multi-line cells allowed and UTF-8 text.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epizone.session import fresh_dir
+from epizone.sources import live
 
 # Text form of timestamps in CSV files: ISO-8601 with microseconds and the UTC offset.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -30,24 +35,54 @@ CSV_OPTIONS = {
 }
 
 
+def files_by_header(spark: SparkSession, path: str, sep: str = ",") -> dict[tuple, list[str]]:
+    """The CSV files of a file or folder, grouped by the column names in their first line.
+
+    One pass over the text keeps a line for each file.  A header can't span lines; files
+    without one, or with a name twice, are malformed.
+    """
+    text = spark.read.text(path)
+    lines = text.select(
+        "value", F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line")).where("block = 0")
+    first = lines.groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    found: dict[tuple, list[str]] = {}
+    for row in first.groupBy("header").agg(F.collect_list("file").alias("files")).collect():
+        names = tuple(next(csv.reader([row.header.removeprefix("\ufeff")], delimiter=sep), ()))
+        if len(set(names)) < len(names) or not names:
+            raise ValueError(f"malformed header in {row.files[0]}")
+        found.setdefault(names, []).extend(unquote(f) for f in row.files)
+    if (empty := len(text.inputFiles()) - sum(map(len, found.values()))) > 0:
+        raise ValueError(f"{empty} files in {path} have no header")
+    return found
+
+
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             sep: str = ",") -> DataFrame:
+             sep: str = ",", absent: str = "error", strict: bool = False) -> DataFrame:
     """Read CSV with a header.
 
-    A given schema skips the inference pass over the data; its columns are found by their
-    names in the header, wherever they stand.
+    A given schema skips the inference pass over the data.  Its columns are found by their
+    names in each file's own header, wherever they stand; others are left out.  A column that
+    a file lacks is an error, or NULL in that file's rows with ``absent="null"``.  ``strict``
+    also rejects lines with too few or too many cells where not all columns are read.
     """
     reader = spark.read.options(**CSV_OPTIONS).option("sep", sep)
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
-    header = reader.csv(path).columns
-    if not header:
-        return reader.schema(schema).csv(path)
-    if missing := [f.name for f in schema.fields if f.name not in header]:
-        raise ValueError(f"{path} has no column {', '.join(missing)}")
-    stored = T.StructType([schema[c] if c in schema.names else T.StructField(c, T.StringType())
-                           for c in header])
-    return reader.schema(stored).csv(path).select(*schema.names)
+    if strict:
+        reader = reader.option("columnPruning", "false")
+    parts = []
+    for header, paths in sorted(files_by_header(spark, path, sep).items()):
+        missing = [c for c in schema.names if c not in header]
+        if missing and (absent == "error" or len(missing) == len(schema.names)):
+            raise ValueError(f"{paths[0]} has no column {', '.join(missing)}")
+        stored = T.StructType([schema[c] if c in schema.names else T.StructField(c, T.StringType())
+                               for c in header])
+        parts.append(reader.schema(stored).csv(paths).select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) if f.name in missing
+              else F.col(f"`{f.name}`") for f in schema.fields]))
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], schema)
 
 
 def csv_write(df: DataFrame, path: str, single_file: bool = False, ordered: bool = False) -> None:
@@ -91,6 +126,22 @@ def land_raw_file(spark: SparkSession, source: str, raw_path: str, columns: list
     return raw_path
 
 
+def land_raw_files(spark: SparkSession, source: str, raw_root: str, columns: list[str]) -> str:
+    """Land source CSV files of different layouts as one raw copy; return its folder.
+
+    Every value is taken as text from the column that its own file names.  Columns that a file
+    lacks are NULL in its rows, and unknown ones are dropped.  The new copy takes the place of
+    the last one only when it is complete (see :mod:`epizone.sources.live`), so a missing or
+    malformed source file, or a stop at any point, leaves the last copy in force.
+    """
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    folder = live.new_folder(raw_root)
+    csv_scan(spark, source, schema, absent="null", strict=True).write.options(
+        **CSV_OPTIONS).csv(folder)
+    live.publish(spark, raw_root, [folder])
+    return folder
+
+
 def land_raw_table(df: DataFrame, raw_path: str, single_file: bool = True) -> str:
     """Snapshot a table to raw CSV with a header and no index column, replacing the last."""
     csv_write(df, raw_path, single_file=single_file, ordered=False)
