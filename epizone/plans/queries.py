@@ -17,7 +17,7 @@ from epizone import config
 from epizone.functions.bands import hdi_band
 from epizone.functions.records import json_records
 from epizone.operators import (
-    cluster_counts, clustering, expected, history, indicators, quality, reports)
+    cluster_counts, clustering, expected, forecast, history, indicators, quality, reports)
 from epizone.operators import dedupe as dedupe_ops
 from epizone.operators import requests as requests_ops
 from epizone.operators.dedupe import dedupe_lines, latest_per_key
@@ -339,6 +339,11 @@ def daily_case_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.daily_case_series(tables.read_case_reports(spark, tables_dir))
 
 
+def case_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each location's cumulative cases one to four weeks ahead, with the error to expect."""
+    return forecast.forecast_cases(daily_case_series(spark, tables_dir))
+
+
 def repair_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The indicator table with lost decimal points restored, written beside the stored one."""
     repaired = indicators.restore_decimal_points(tables.read_country_indicators(spark, tables_dir))
