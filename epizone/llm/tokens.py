@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epizone.llm import text
 
 #: Memory for the chunks a worker remembers; beyond it the memory starts afresh.
-REMEMBERED_BYTES = 64 << 20
+REMEMBERED_BYTES = 112 << 20
 #: What a remembered chunk takes beside its own bytes and ids.
 CHUNK_BYTES = 160
 
