@@ -17,6 +17,15 @@ COMPARED = {"continent_stats": "continent", "numeric_summary": None,
             "correlation_analysis": "continent", "hdi_analysis": "hdi_category"}
 
 
+def figures(rows: DataFrame, report: str, key: str | None, measures, keep=()) -> DataFrame:
+    """The ``keep`` columns, then ``report, row_key, measure, value`` for each of the measures."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+                                for c in measures])).alias("figure")
+    row_key = F.col(key) if key else F.lit(None).cast("string")
+    return rows.select(*keep, F.lit(report).alias("report"), row_key.alias("row_key"), pairs).select(
+        *keep, "report", "row_key", "figure.*")
+
+
 def read_figures(spark: SparkSession, database: str, names) -> DataFrame:
     """Every figure of the registered reports: ``report, row_key, measure, value``, stored.
 
@@ -27,13 +36,7 @@ def read_figures(spark: SparkSession, database: str, names) -> DataFrame:
         key, table = COMPARED[name], f"`{database}`.`{name}`"
         spark.catalog.refreshTable(table)
         own = spark.table(table)
-        figures = F.explode(F.array(*[
-            F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
-            for c in own.columns if c != key])).alias("figure")
-        parts.append(own.select(
-            F.lit(name).alias("report"), F.col(key).alias("row_key") if key
-            else F.lit(None).cast("string").alias("row_key"), figures).select(
-            "report", "row_key", "figure.*"))
+        parts.append(figures(own, name, key, [c for c in own.columns if c != key]))
     found = reduce(DataFrame.union, parts)
     path = fresh_dir(spark, "report-figures")
     found.write.parquet(path)

@@ -9,6 +9,7 @@ session's shared working folder (``spark.checkpoint.dir``) and return what they
 from __future__ import annotations
 
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from epizone.operators import requests as requests_ops
 from epizone.operators.dedupe import dedupe_lines, latest_per_key
 from epizone.operators.joins import enrich_left_join
 from epizone.operators.joins import insert_if_absent as insert_absent_rows
-from epizone.plans import changes, ingest, refresh
+from epizone.plans import changes, incremental, refresh
 from epizone.plans import refined as refined_plan
 from epizone.plans import trusted as trusted_plan
 from epizone.session import fresh_dir, table_path
@@ -500,15 +501,39 @@ def report_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- keyed merge and refresh
 
+def _by_period(spark: SparkSession, cases: DataFrame, months: int = 1):
+    """(first day, its rows) of every UTC month or quarter in which files were fetched, in order."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("fetched_at") / 86_400_000_000).cast("int"))
+    periods = cases.select(F.trunc(day, {1: "month", 3: "quarter"}[months]).alias("first")).distinct()
+    for (first,) in sorted(periods.where("first is not null").collect()):
+        years, month = divmod(first.month - 1 + months, 12)
+        since, until = (F.timestamp_seconds(F.lit(int(datetime(y, m, 1, tzinfo=UTC).timestamp())))
+                        for y, m in ((first.year, first.month), (first.year + years, month + 1)))
+        yield first, cases.where((F.col("fetched_at") >= since) & (F.col("fetched_at") < until))
+
+
 def merge_reports_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Case files merged into a table keyed by location, newer report winning.
 
-    All files are merged, then merged again: the second merge changes nothing.
+    The files of each quarter are merged in one step, as a job that has fallen behind would.
+    Then all are offered again, of which none is merged twice.
     """
-    cases = tables.read_case_reports(spark, tables_dir)
-    keyed = fresh_dir(spark, "keyed-latest")
-    ingest.merge_into_keyed_table(spark, keyed, cases, version=1)
-    return ingest.merge_into_keyed_table(spark, keyed, cases, version=2)
+    cases, root = tables.read_case_reports(spark, tables_dir), fresh_dir(spark, "keyed-latest")
+    for _, files_of_quarter in _by_period(spark, cases, months=3):
+        incremental.merge_new_files(files_of_quarter, root)
+    incremental.merge_new_files(cases, root)
+    return incremental.read_merged(spark, root)
+
+
+def refresh_from_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored reports after each monthly refresh, which takes in that month's files only."""
+    cases, root = tables.read_case_reports(spark, tables_dir), fresh_dir(spark, "refreshed")
+    indicator_rows = tables.read_country_indicators(spark, tables_dir)
+    states = {incremental.refresh_reports(rows, indicator_rows, root): month
+              for month, rows in _by_period(spark, cases)}
+    if not states:
+        return _empty(spark, "month date, report string, row_key string, measure string, value double")
+    return incremental.report_figures(spark, states)
 
 
 #: 2025-01-01 00:00 UTC in epoch seconds: files fetched before are in the first refresh.

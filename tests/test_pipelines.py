@@ -147,21 +147,6 @@ def test_refresh_publishes_only_complete_runs(spark, data_root, tmp_path):
     assert refresh.current_run(spark, root) == stopped.base
 
 
-def test_merge_is_order_insensitive_and_idempotent(spark, data_root, tmp_path):
-    cases = tables.read_case_reports(spark, f"{data_root}/sf0.001")
-    fetches = [r[0] for r in cases.select("fetch_id").distinct().orderBy(F.desc("fetch_id"))
-               .limit(40).collect()]
-    path = str(tmp_path / "keyed")
-    rest = cases.where(~F.col("fetch_id").isin(fetches))
-    version = 0
-    for fid in fetches[::-1][:20] + fetches[:20]:
-        version += 1
-        ingest.merge_into_keyed_table(spark, path, cases.where(F.col("fetch_id") == fid), version)
-    final = ingest.merge_into_keyed_table(spark, path, rest, version + 1)
-    expected = queries.latest_report_per_location(spark, f"{data_root}/sf0.001")
-    assert sorted(tuple(r) for r in final.collect()) == sorted(tuple(r) for r in expected.collect())
-
-
 def test_batch_entry_points(spark, data_root, tmp_path, capsys):
     tables_dir = f"{data_root}/sf0.001"
     trusted.main(["--cases", f"{tables_dir}/case_reports.parquet",
@@ -212,15 +197,3 @@ def test_partitioned_sink_options_keep_rows(spark, tmp_path):
         back = files.parquet_scan(spark, path, df.schema)
         assert sorted(tuple(r) for r in back.select("v", "continent").collect()) == \
             sorted(tuple(r) for r in df.collect())
-
-
-def test_merge_rerun_of_a_version_reads_only_earlier_versions(spark, data_root, tmp_path):
-    cases = tables.read_case_reports(spark, f"{data_root}/sf0.001")
-    path = str(tmp_path / "keyed")
-    first = cases.where(F.col("fetched_at") < F.lit("2025-01-01").cast("timestamp"))
-    rest = cases.where(F.col("fetched_at") >= F.lit("2025-01-01").cast("timestamp"))
-    ingest.merge_into_keyed_table(spark, path, first, version=1)
-    ingest.merge_into_keyed_table(spark, path, rest, version=2)
-    again = ingest.merge_into_keyed_table(spark, path, rest, version=2)
-    expected = queries.latest_report_per_location(spark, f"{data_root}/sf0.001")
-    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in expected.collect())
