@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from epizone.functions.requests import resolve_request
 
 
-def resolve_requests(requests: DataFrame) -> DataFrame:
-    """Requests with their resolution: report, status, error and the resolved name."""
+def resolve_requests(requests: DataFrame, keep=()) -> DataFrame:
+    """Requests with their resolution: report, status, error and the resolved name.
+
+    The ``keep`` columns of the requests follow.
+    """
     r = requests.withColumn("_r", resolve_request("body", "event_table"))
     ok = F.col("_r.outcome") == "ok"
     return r.select(
@@ -18,12 +21,12 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
         F.when(ok, F.lit(200)).otherwise(F.lit(400)).cast("int").alias("status"),
         F.when(ok, F.lit(None).cast("string")).otherwise(F.col("_r.outcome")).alias("error"),
         F.col("_r.name").alias("name"),
-        F.col("_r.name_is_text").alias("name_is_text"))
+        F.col("_r.name_is_text").alias("name_is_text"), *keep)
 
 
-def serve_requests(requests: DataFrame) -> DataFrame:
-    """One answer per delivery: request_id, report, status and error."""
-    return resolve_requests(requests).select("request_id", "report", "status", "error")
+def serve_requests(requests: DataFrame, keep=()) -> DataFrame:
+    """One answer per delivery: request_id, report, status and error, then the ``keep`` columns."""
+    return resolve_requests(requests, keep).select("request_id", "report", "status", "error", *keep)
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """The streaming jobs.  Each ``start_*`` function starts a query and returns it.
 
 Stateless jobs (trusted rows, quarantine) append through file sinks or per-batch folders.
-Keyed jobs keep their state in Spark's state store: the newest row per location, and the
-keys of lines, hours and requests already seen.  No watermark drops a row that comes late, so
-these keys are kept for good; use the RocksDB state store for long-running streams.
+The newest row per location and the unmatched names are kept in Spark's state store.  Lines and
+requests that were seen before are told by the job's own output (:mod:`epizone.streaming.seen`),
+so repeats are dropped however late they come, and memory doesn't grow with the feed.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +18,11 @@ from epizone.operators.dedupe import report_recency
 from epizone.operators.joins import match_flag
 from epizone.operators.requests import serve_requests
 from epizone.plans.trusted import continent_summary, trusted_rows
-from epizone.sources.versions import write_batch
+from epizone.sources.versions import read_last_batch, write_batch
+from epizone.streaming import seen
+
+#: What tells case lines apart.
+LINE_KEY = ("fetch_id", "row_no")
 
 # How often a job runs: ``{"availableNow": True}`` processes what has arrived and stops
 # (scheduled runs, tests); ``{"processingTime": "1 minute"}`` keeps running.
@@ -66,32 +71,41 @@ def start_continent_totals_latest(cases, indicators, totals_path: str, checkpoin
 def start_dedupe_reports(cases, out_path: str, checkpoint: str,
                          trigger: dict | None = None):
     """Pass each (fetch_id, row_no) the first time it is seen, however late a repeat comes."""
-    first_seen = cases.dropDuplicates(["fetch_id", "row_no"])
-    return (_writer(first_seen, checkpoint, trigger=trigger).format("parquet")
-            .option("path", out_path).start())
+    def publish(df, bid):
+        seen.write_by_day(seen.first_seen(df, out_path, bid, LINE_KEY, "fetched_at"), out_path, bid)
+
+    return _writer(cases, checkpoint, trigger=trigger).foreachBatch(publish).start()
 
 
 def start_fetch_counts_hourly(cases, counts_path: str, checkpoint: str,
                               trigger: dict | None = None):
-    """Hourly distinct lines, files and locations by fetch time, late files in their hour."""
-    timed = cases.withColumn("hour", utc_hour("fetched_at"))
-    lines = timed.dropDuplicates(["hour", "fetch_id", "row_no"]).select(
-        "hour", F.lit("lines").alias("kind"))
-    files = timed.dropDuplicates(["hour", "fetch_id"]).select("hour", F.lit("files").alias("kind"))
-    places = timed.dropDuplicates(["hour", "location"]).select(
-        "hour", F.lit("locations").alias("kind"))
-    counts = lines.unionByName(files).unionByName(places).groupBy("hour", "kind").count()
+    """Hourly distinct lines, files and locations by fetch time, late files in their hour.
 
-    def publish(df, bid):
-        wide = (df.groupBy("hour").pivot("kind", ["lines", "files", "locations"])
-                .agg(F.sum("count")).na.fill(0, ["lines", "files", "locations"]))
-        write_batch(wide.select(
-            F.col("hour").alias("window_start"),
-            (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-            F.col("lines").cast("long"), F.col("files").cast("long"),
-            F.col("locations").cast("long")), counts_path, bid)
+    The lines counted so far are kept by day beside the counts, in ``<counts_path>-lines``.  A
+    batch counts the days of its new lines again and takes all other hours from the version before.
+    """
+    lines_path = f"{counts_path}-lines"
 
-    return _writer(counts, checkpoint, "complete", trigger).foreachBatch(publish).start()
+    def publish(df, bid):
+        lines = df.select(*LINE_KEY, "location", "fetched_at")
+        seen.write_by_day(seen.first_seen(lines, lines_path, bid, LINE_KEY, "fetched_at"), lines_path, bid)
+        new = seen.rows_by_day(df.sparkSession, lines_path, lines.schema)
+        days = seen.days_of(new.where(F.col("batch") == bid))
+        touched = new.where((F.col("batch") <= bid) & F.col("day").isin(days))
+        start = utc_hour("fetched_at")
+        counts = touched.groupBy(start.alias("window_start")).agg(
+            F.count(F.lit(1)).alias("lines"), F.countDistinct("fetch_id").alias("files"),
+            F.countDistinct("location").alias("locations")).select(
+            "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+            "lines", "files", "locations")
+        try:
+            before = read_last_batch(df.sparkSession, counts_path, counts.schema, before=bid)
+            counts = counts.unionByName(before.where(~seen.utc_day("window_start").isin(days)))
+        except (AnalysisException, LookupError):
+            pass  # the first version
+        write_batch(counts, counts_path, bid)
+
+    return _writer(cases, checkpoint, trigger=trigger).foreachBatch(publish).start()
 
 
 def start_quarantine_reports(cases, indicators, quarantine_path: str, passed_path: str,
@@ -126,6 +140,8 @@ def start_unmatched_locations(cases, indicators, out_path: str, checkpoint: str,
 def start_serve_requests(requests, out_path: str, checkpoint: str,
                          trigger: dict | None = None):
     """Answer each request_id once, on its first delivery, also across restarts."""
-    answers = serve_requests(requests.dropDuplicates(["request_id"]))
-    return (_writer(answers, checkpoint, trigger=trigger).format("parquet")
-            .option("path", out_path).start())
+    def publish(df, bid):
+        new = seen.first_seen(df, out_path, bid, ("request_id",), "received_at")
+        seen.write_by_day(serve_requests(new, keep=("day",)), out_path, bid)
+
+    return _writer(requests, checkpoint, trigger=trigger).foreachBatch(publish).start()

@@ -77,7 +77,7 @@ def stream_dedupe_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines passed on by the streaming de-duplication, one per (fetch_id, row_no)."""
     out, ck = fresh_dir(spark, "stream-dedupe"), fresh_dir(spark, "ck-dedupe")
     core.run_to_end(jobs.start_dedupe_reports(_cases(spark, tables_dir), out, ck))
-    return spark.read.schema(config.CASE_REPORTS_SCHEMA).parquet(out)
+    return _all(spark, out, config.CASE_REPORTS_SCHEMA)
 
 
 def stream_fetch_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,4 +111,4 @@ def stream_serve_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = core.file_stream(spark, table_path(tables_dir, "report_requests"),
                                 config.REPORT_REQUESTS_SCHEMA)
     core.run_to_end(jobs.start_serve_requests(requests, out, ck))
-    return spark.read.schema(ANSWER_SCHEMA).parquet(out)
+    return _all(spark, out, ANSWER_SCHEMA)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from epizone.functions.parsing import utc_hour
 from epizone.operators import dedupe, quality, requests
 from epizone.plans.trusted import continent_summary, latest_trusted_rows, read_trusted, trusted_rows
 from epizone.sources import tables, versions
-from epizone.streaming import core, jobs, queries as stream_queries
+from epizone.streaming import core, jobs, seen, queries as stream_queries
 from tests.compare import assert_same_rows
 
 
@@ -97,7 +99,7 @@ def test_dedupe_quarantine_unmatched_resume(spark, feed, tmp_path):
         _run(jobs.start_unmatched_locations, _stream(spark, src), dims, paths["unm"], paths["ck3"])
 
     _feed_in_two_runs(spark, pieces, src, run)
-    got = spark.read.schema(config.CASE_REPORTS_SCHEMA).parquet(paths["dedupe"])
+    got = versions.read_all_batches(spark, paths["dedupe"], config.CASE_REPORTS_SCHEMA)
     assert_same_rows([tuple(r) for r in got.collect()],
                      [tuple(r) for r in dedupe.dedupe_lines(cases).collect()], "dedupe")
     fed = cases.unionByName(pieces[1])
@@ -145,7 +147,7 @@ def test_requests_in_stored_order_are_all_answered_once(spark, data_root, tmp_pa
     for _ in _five_files(reqs, src):
         core.run_to_end(jobs.start_serve_requests(
             core.file_stream(spark, f"{src}/*", config.REPORT_REQUESTS_SCHEMA, 1), out, ck))
-    got = spark.read.schema(stream_queries.ANSWER_SCHEMA).parquet(out)
+    got = versions.read_all_batches(spark, out, stream_queries.ANSWER_SCHEMA)
     expected = requests.serve_requests(requests.distinct_requests(reqs))
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()],
                      "answers")
@@ -160,3 +162,21 @@ def test_late_lines_count_in_their_hour(spark, data_root, tmp_path):
     got = versions.read_last_batch(spark, out, stream_queries.HOURLY_SCHEMA)
     lines = cases.select(utc_hour("fetched_at"), "fetch_id", "row_no").distinct().count()
     assert got.agg(F.sum("lines")).first()[0] == lines
+
+
+def test_a_repeated_batch_reads_only_its_days_and_writes_the_same(spark, tmp_path):
+    out, schema = str(tmp_path / "out"), "fetch_id long, row_no long, fetched_at timestamp"
+
+    def batch(number, *lines):
+        rows = [(i, 1, dt.datetime(2024, 1, day, 12)) for i, day in lines]
+        new = seen.first_seen(spark.createDataFrame(rows, schema), out, number, jobs.LINE_KEY, "fetched_at")
+        plan = new._jdf.queryExecution().executedPlan().toString()
+        seen.write_by_day(new, out, number)
+        got = seen.rows_by_day(spark, out, new.drop("day").schema).where(F.col("batch") == number)
+        return sorted(r.fetch_id for r in got.collect()), plan
+
+    assert batch(0, (1, 1), (1, 1), (2, 2))[0] == [1, 2]
+    for _ in range(2):
+        got, plan = batch(1, (2, 2), (3, 2), (4, 3))
+        assert got == [3, 4] and "PartitionFilters: [" in plan and "day" in plan.split("PartitionFilters: [")[1]
+    assert batch(2, (1, 1), (4, 3))[0] == []
