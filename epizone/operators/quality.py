@@ -94,6 +94,31 @@ def continent_mismatches(cases: DataFrame, indicators: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"))
 
 
+def reconcile_rollups(cases: DataFrame, indicators: DataFrame, world: str = "World") -> DataFrame:
+    """Per file and roll-up it lists: the published total beside the sum of its members' cases.
+
+    Roll-ups are the world and every location named like a continent.  They are members of none,
+    so nothing counts twice.  A location listed twice in a file counts by its first line.
+    """
+    placed = indicators.where(F.col("continent").isNotNull())
+    rollups = placed.select(F.col("continent").alias("rollup")).union(
+        indicators.sparkSession.createDataFrame([(world,)], "rollup string")).distinct()
+    members = placed.join(rollups, F.col("location") == F.col("rollup"), "left_anti").select(
+        "location", F.explode(F.array("continent", F.lit(world))).alias("rollup")).distinct()
+    sizes = rollups.join(members, "rollup", "left").groupBy("rollup").agg(F.count("location").alias("members"))
+    lines = cases.groupBy("fetch_id", "location").agg(
+        F.min_by(parse_count("total_cases"), "row_no").alias("total_cases"))
+    sums = lines.join(checked_broadcast(members), "location").groupBy("fetch_id", "rollup").agg(
+        F.count("total_cases").alias("counted"), F.sum("total_cases").alias("summed"))
+    published = lines.withColumnsRenamed({"location": "rollup", "total_cases": "published"}).join(
+        checked_broadcast(sizes), "rollup")
+    counted = F.coalesce("counted", F.lit(0))
+    return published.join(sums, ["fetch_id", "rollup"], "left").select(
+        "fetch_id", "rollup", "published", counted.alias("counted"),
+        (F.col("members") - counted).alias("missing"), "summed",
+        (F.col("published") - F.col("summed")).alias("difference"))
+
+
 def iso_code_conflicts(cases: DataFrame) -> DataFrame:
     """Locations reported under two or more distinct publisher codes, with the sorted codes.
 

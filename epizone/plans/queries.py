@@ -269,6 +269,12 @@ def continent_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         tables.read_country_indicators(spark, tables_dir))
 
 
+def reconcile_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals published for the world and the continents beside the sums of their locations."""
+    return quality.reconcile_rollups(tables.read_case_reports(spark, tables_dir),
+                                     tables.read_country_indicators(spark, tables_dir))
+
+
 def iso_code_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Locations reported under more than one publisher code."""
     return quality.iso_code_conflicts(tables.read_case_reports(spark, tables_dir))

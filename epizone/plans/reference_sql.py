@@ -413,6 +413,22 @@ WHERE p.last_report_date IS NULL OR date_diff('day', p.last_report_date, f.day)
     "merge_reports_by_location": "WITH " + LATEST_ROWS_SQL + f"\nSELECT {_CASE_COLUMNS} FROM latest",
 }
 
+REFERENCE_SQL["reconcile_rollups"] = f"""
+WITH names AS (SELECT 'World' AS rollup
+               UNION SELECT continent FROM country_indicators WHERE continent IS NOT NULL),
+lines AS (SELECT fetch_id, location, {_COUNT.format(c='total_cases')} AS cases FROM (
+  SELECT *, row_number() OVER (PARTITION BY fetch_id, location ORDER BY row_no) AS rn FROM case_reports)
+  WHERE rn = 1),
+listed AS (SELECT l.fetch_id, n.rollup, l.cases AS published FROM lines l JOIN names n ON l.location = n.rollup)
+SELECT p.fetch_id, p.rollup, p.published, count(l.cases) AS counted,
+       count(d.location) - count(l.cases) AS missing, sum(l.cases) AS summed,
+       p.published - sum(l.cases) AS difference
+FROM listed p
+LEFT JOIN country_indicators d ON d.continent IS NOT NULL AND (p.rollup = 'World' OR d.continent = p.rollup)
+     AND d.location NOT IN (SELECT rollup FROM names)
+LEFT JOIN lines l ON l.fetch_id = p.fetch_id AND l.location = d.location
+GROUP BY p.fetch_id, p.rollup, p.published"""
+
 # Streaming queries end with the same content as their batch counterparts.
 REFERENCE_SQL.update({
     "stream_trusted_rows": REFERENCE_SQL["build_trusted"],
