@@ -67,3 +67,11 @@ def test_landing_follows_the_header_and_keeps_the_old_copy(spark, tmp_path):
     with pytest.raises(Exception):
         files.land_raw_file(spark, str(source), raw, ["location", "continent"])
     assert read() == [("Japan", "Asia")]
+
+
+def test_landing_leaves_no_second_copy(spark, tmp_path, monkeypatch):
+    (tmp_path / "in.csv").write_text("a,b\n1,x\n2,y\n")
+    aside = str(tmp_path / "aside")
+    monkeypatch.setattr(files, "fresh_dir", lambda *_: aside)
+    files.land_raw_file(spark, str(tmp_path / "in.csv"), str(tmp_path / "raw"), ["a", "b"])
+    assert spark.read.schema("a string, b string").parquet(aside).count() == 0
