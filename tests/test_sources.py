@@ -69,6 +69,17 @@ def test_landing_follows_the_header_and_keeps_the_old_copy(spark, tmp_path):
     assert read() == [("Japan", "Asia")]
 
 
+def test_only_files_with_line_breaks_in_cells_are_read_whole(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text('a,b\n1,"x ""y"" z"\n2,\n')
+    (tmp_path / "broken.csv").write_text('a,b\n3,"x\ny"\n')
+    found = files.files_by_header(spark, str(tmp_path))
+    assert {plain: [f.rsplit("/", 1)[1] for f in paths] for (_, plain), paths in found.items()} == {
+        True: ["plain.csv"], False: ["broken.csv"]}
+    schema = spark.createDataFrame([], "a int, b string").schema
+    assert sorted(map(tuple, files.csv_scan(spark, str(tmp_path), schema).collect())) == [
+        (1, 'x "y" z'), (2, None), (3, "x\ny")]
+
+
 def test_landing_leaves_no_second_copy(spark, tmp_path, monkeypatch):
     (tmp_path / "in.csv").write_text("a,b\n1,x\n2,y\n")
     aside = str(tmp_path / "aside")
