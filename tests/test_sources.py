@@ -86,3 +86,10 @@ def test_landing_leaves_no_second_copy(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(files, "fresh_dir", lambda *_: aside)
     files.land_raw_file(spark, str(tmp_path / "in.csv"), str(tmp_path / "raw"), ["a", "b"])
     assert spark.read.schema("a string, b string").parquet(aside).count() == 0
+
+
+def test_equal_rows_are_sent_once_to_the_only_partition(spark):
+    rows = spark.createDataFrame([("a", 1.5)] * 500 + [("b", None)] * 2, "k string, v double")
+    one = files.in_one_partition(rows)
+    assert one.rdd.getNumPartitions() == 1
+    assert sorted(map(tuple, one.collect()), key=str) == [("a", 1.5)] * 500 + [("b", None)] * 2
