@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from epizone import config
+from epizone.sources.files import lines_are_rows
 
 
 def _ddl_type(dtype: T.DataType) -> str:
@@ -26,17 +27,20 @@ def register_report_table(spark: SparkSession, database: str, name: str,
 
     The table reads the report dialect: comma separator, double-quote quoting, header
     line skipped, with the report's own column types.  Refreshing drops cached file
-    listings, so a report rewritten in place reads back fresh.
+    listings, so a report rewritten in place reads back fresh.  A report is read in parts
+    if no cell holds a line break; registering it again after a rewrite checks that anew.
     """
+    whole = str(not lines_are_rows(spark, path)).lower()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     columns = ", ".join(f"`{f.name}` {_ddl_type(f.dataType)}" for f in schema.fields)
     location = path.replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({columns}) USING csv "
-        "OPTIONS (header 'true', sep ',', quote '\"', escape '\"', multiLine 'true', "
+        f"OPTIONS (header 'true', sep ',', quote '\"', escape '\"', multiLine '{whole}', "
         "ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false', "
         f"timestampFormat \"yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX\") LOCATION '{location}'")
     table = f"`{database}`.`{name}`"
+    spark.sql(f"ALTER TABLE {table} SET SERDEPROPERTIES ('multiLine' = '{whole}')")
     spark.catalog.refreshTable(table)
     return table
 
