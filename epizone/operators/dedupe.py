@@ -53,12 +53,13 @@ def latest_per_key(df: DataFrame, key: str = "location") -> DataFrame:
     return pick_per_key(candidates, key, report_recency(), newest=True)
 
 
-def dedupe_lines(df: DataFrame) -> DataFrame:
+def dedupe_lines(df: DataFrame, keys=("fetch_id", "row_no")) -> DataFrame:
     """One row per line key (fetch_id, row_no), for feeds where rows sharing it are copies.
 
     Because copies are identical, a hash ``distinct`` over the whole row keeps exactly one
-    row per key; it needs no per-column buffers and runs as a map-side hash aggregate,
-    about twice as fast as keeping the first row per key.  For rows that share a key but
-    differ, pick one explicitly with :func:`pick_per_key`.
+    row per key.  Copies come from different files and seldom meet before the shuffle, so rows
+    are dealt out by key first: a task then holds its share of the lines, not those of a
+    whole input split.  For rows that share a key but differ, pick one explicitly with
+    :func:`pick_per_key`.
     """
-    return df.distinct()
+    return df.repartition(*keys).distinct()

@@ -36,3 +36,8 @@ def test_report_tables_are_read_in_parts_unless_cells_hold_line_breaks(spark, tm
         table = catalog.register_report_table(spark, db, "broken_lines", rows.schema, path)
         assert [tuple(r) for r in spark.table(table).collect()] == [(text, 1)]
         assert f"multiLine={whole}" in str(spark.sql(f"DESCRIBE EXTENDED {table}").collect())
+
+
+def test_lines_are_dealt_out_before_copies_are_dropped(cases):
+    assert dedupe_lines(cases).count() == 3
+    assert nothing_grouped_before_the_shuffle(dedupe_lines(cases))
