@@ -41,3 +41,12 @@ def test_report_tables_are_read_in_parts_unless_cells_hold_line_breaks(spark, tm
 def test_lines_are_dealt_out_before_copies_are_dropped(cases):
     assert dedupe_lines(cases).count() == 3
     assert nothing_grouped_before_the_shuffle(dedupe_lines(cases))
+
+
+def test_a_second_load_moves_and_writes_nothing(spark, cases, tmp_path):
+    store = str(tmp_path / "store")
+    cases.where("fetch_id = 1").limit(1).write.parquet(store)
+    assert {r.fetch_id for r in ingest.insert_new_lines(spark, store, cases).collect()} == {2, 3}
+    before = set(spark.read.parquet(store).inputFiles()), len(list((tmp_path / "store").iterdir()))
+    assert ingest.insert_new_lines(spark, store, cases).count() == 0
+    assert before == (set(spark.read.parquet(store).inputFiles()), len(list((tmp_path / "store").iterdir())))
