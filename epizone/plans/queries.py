@@ -9,7 +9,6 @@ session's shared working folder (``spark.checkpoint.dir``) and return what they
 from __future__ import annotations
 
 import uuid
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -508,14 +507,17 @@ def report_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- keyed merge and refresh
 
 def _by_period(spark: SparkSession, cases: DataFrame, months: int = 1):
-    """(first day, its rows) of every UTC month or quarter in which files were fetched, in order."""
+    """(first day, its rows) of every UTC month or quarter in which files were fetched, in order.
+
+    The rows are first laid out by period, so that a step reads its own and not the whole feed.
+    """
     day = F.date_from_unix_date(F.floor(F.unix_micros("fetched_at") / 86_400_000_000).cast("int"))
-    periods = cases.select(F.trunc(day, {1: "month", 3: "quarter"}[months]).alias("first")).distinct()
-    for (first,) in sorted(periods.where("first is not null").collect()):
-        years, month = divmod(first.month - 1 + months, 12)
-        since, until = (F.timestamp_seconds(F.lit(int(datetime(y, m, 1, tzinfo=UTC).timestamp())))
-                        for y, m in ((first.year, first.month), (first.year + years, month + 1)))
-        yield first, cases.where((F.col("fetched_at") >= since) & (F.col("fetched_at") < until))
+    path = fresh_dir(spark, "periods")
+    cases.withColumn("first", F.trunc(day, {1: "month", 3: "quarter"}[months])).write.partitionBy(
+        "first").parquet(path)
+    laid_out = spark.read.schema(f"{cases.schema.toDDL()}, first date").parquet(path)
+    for (first,) in sorted(laid_out.where("first is not null").select("first").distinct().collect()):
+        yield first, laid_out.where(F.col("first") == F.lit(first)).select(*cases.columns)
 
 
 def merge_reports_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:

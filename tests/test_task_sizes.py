@@ -50,3 +50,10 @@ def test_a_second_load_moves_and_writes_nothing(spark, cases, tmp_path):
     before = set(spark.read.parquet(store).inputFiles()), len(list((tmp_path / "store").iterdir()))
     assert ingest.insert_new_lines(spark, store, cases).count() == 0
     assert before == (set(spark.read.parquet(store).inputFiles()), len(list((tmp_path / "store").iterdir())))
+
+
+def test_each_refresh_reads_its_own_period(spark, cases):
+    steps = [(str(first), rows) for first, rows in queries._by_period(spark, cases)]
+    assert [(first, rows.count()) for first, rows in steps] == [("2024-01-01", 3), ("2024-02-01", 1)]
+    for _, rows in steps:
+        assert "PartitionFilters: [isnotnull(first" in rows._jdf.queryExecution().executedPlan().toString()
