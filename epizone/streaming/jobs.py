@@ -17,6 +17,7 @@ from epizone.operators import quality
 from epizone.operators.dedupe import report_recency
 from epizone.operators.joins import match_flag
 from epizone.operators.requests import serve_requests
+from epizone.plans.ingest import merge_newest
 from epizone.plans.trusted import continent_summary, trusted_rows
 from epizone.sources.versions import read_last_batch, write_batch
 from epizone.streaming import seen
@@ -51,10 +52,18 @@ def newest_per_location(cases: DataFrame) -> DataFrame:
 
 def start_latest_per_location(cases, table_path: str, checkpoint: str,
                               trigger: dict | None = None):
-    """Keep the keyed table of the newest row per location; each batch writes a full version."""
-    state = newest_per_location(cases)
-    return (_writer(state, checkpoint, "complete", trigger)
-            .foreachBatch(lambda df, bid: write_batch(df, table_path, bid)).start())
+    """Keep the keyed table of the newest row per location; each batch writes a full version.
+
+    A batch is merged into the version before it, so a batch that is run again gives the same.
+    """
+    def merge(df, bid):
+        try:
+            stored = read_last_batch(df.sparkSession, table_path, df.schema, before=bid)
+        except (AnalysisException, LookupError):
+            stored = None  # the first version
+        write_batch(merge_newest(stored, df), table_path, bid)
+
+    return _writer(cases, checkpoint, trigger=trigger).foreachBatch(merge).start()
 
 
 def start_continent_totals_latest(cases, indicators, totals_path: str, checkpoint: str,

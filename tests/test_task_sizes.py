@@ -57,3 +57,10 @@ def test_each_refresh_reads_its_own_period(spark, cases):
     assert [(first, rows.count()) for first, rows in steps] == [("2024-01-01", 3), ("2024-02-01", 1)]
     for _, rows in steps:
         assert "PartitionFilters: [isnotnull(first" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_newest_rows_are_kept_without_stream_state(spark, cases, tmp_path):
+    stream = core.file_stream(spark, str(tmp_path / "cases"), config.CASE_REPORTS_SCHEMA)
+    core.run_to_end(jobs.start_latest_per_location(stream, str(tmp_path / "out"), str(tmp_path / "ck")))
+    assert [r.fetch_id for r in spark.read.parquet(str(tmp_path / "out")).collect()] == [3]
+    assert not (tmp_path / "ck" / "state").exists()
