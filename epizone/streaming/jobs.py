@@ -37,7 +37,10 @@ def _writer(df: DataFrame, checkpoint: str, mode: str = "append", trigger: dict
 
 def start_trusted_rows(cases, indicators, trusted_path: str, checkpoint: str,
                        trigger: dict | None = None):
-    """Clean and enrich case lines as files arrive; append to the partitioned trusted table."""
+    """Clean and enrich case lines as files arrive; append to the partitioned trusted table.
+
+    Run it within :func:`epizone.session.rows_unsorted`, or its tasks sort all their rows.
+    """
     rows = trusted_rows(cases, indicators)
     return (_writer(rows, checkpoint, trigger=trigger).format("parquet").partitionBy("continent")
             .option("path", trusted_path).start())

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epizone import config
 from epizone.plans.trusted import read_trusted
-from epizone.session import fresh_dir, table_path
+from epizone.session import fresh_dir, rows_unsorted, table_path
 from epizone.sources import tables, versions
 from epizone.streaming import core, jobs
 
@@ -53,8 +53,9 @@ def _cases(spark: SparkSession, tables_dir: str, max_files: int | None = None) -
 def stream_trusted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trusted rows appended by the streaming raw-to-trusted job."""
     out, ck = fresh_dir(spark, "stream-trusted"), fresh_dir(spark, "ck-trusted")
-    core.run_to_end(jobs.start_trusted_rows(
-        _cases(spark, tables_dir), tables.read_country_indicators(spark, tables_dir), out, ck))
+    with rows_unsorted(spark):
+        core.run_to_end(jobs.start_trusted_rows(
+            _cases(spark, tables_dir), tables.read_country_indicators(spark, tables_dir), out, ck))
     return read_trusted(spark, out)
 
 

@@ -9,8 +9,10 @@ import pytest
 from epizone import config
 from epizone.operators.dedupe import dedupe_lines
 from epizone.plans import ingest, queries
+from epizone.session import rows_unsorted
 from epizone.sources import catalog, files
 from epizone.streaming import core, jobs
+from epizone.streaming import queries as streams
 
 
 @pytest.fixture
@@ -64,3 +66,29 @@ def test_newest_rows_are_kept_without_stream_state(spark, cases, tmp_path):
     core.run_to_end(jobs.start_latest_per_location(stream, str(tmp_path / "out"), str(tmp_path / "ck")))
     assert [r.fetch_id for r in spark.read.parquet(str(tmp_path / "out")).collect()] == [3]
     assert not (tmp_path / "ck" / "state").exists()
+
+
+def write_sorts(spark) -> bool:
+    """Whether a write into folders, started now, would sort its rows by folder."""
+    spark.sql("CREATE TABLE IF NOT EXISTS sorted_writes (v long, k long) USING parquet PARTITIONED BY (k)")
+    plan = spark.sql("EXPLAIN INSERT INTO sorted_writes SELECT id, id % 3 FROM range(9)").first()[0]
+    assert "InsertInto" in plan
+    return "Sort [" in plan
+
+
+def test_streamed_rows_are_not_sorted_by_folder(spark, cases, tmp_path, monkeypatch):
+    cases.write.parquet(str(tmp_path / "case_reports.parquet"))
+    spark.createDataFrame([], config.INDICATORS_SCHEMA).write.parquet(
+        str(tmp_path / "country_indicators.parquet"))
+    sorts, run = [], core.run_to_end
+    monkeypatch.setattr(core, "run_to_end", lambda query: sorts.append(write_sorts(spark)) or run(query))
+    assert streams.stream_trusted_rows(spark, str(tmp_path)).count() == 4
+    assert sorts == [False] and write_sorts(spark)
+
+
+def test_rows_in_more_folders_than_may_be_open_are_all_written(spark, tmp_path):
+    with rows_unsorted(spark):
+        spark.range(0, 1000, 1, 2).selectExpr("id", "id % 100 AS k").write.partitionBy("k").parquet(
+            str(tmp_path / "many"))
+    back = spark.read.parquet(str(tmp_path / "many"))
+    assert back.where("id % 100 = k").select("id").distinct().count() == back.count() == 1000
