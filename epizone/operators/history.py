@@ -19,6 +19,8 @@ from epizone.operators.joins import checked_broadcast
 
 # Width, in seconds, of the time buckets that split a location's timeline.
 BUCKET_SECONDS = 3600
+# Lines that one task groups at a time, on average.
+ROWS_PER_TASK = 500_000
 
 
 def _bucket(ts: str = "fetched_at", seconds: int = BUCKET_SECONDS):
@@ -64,14 +66,20 @@ def location_history(cases: DataFrame) -> DataFrame:
 
 def fetch_profile(cases: DataFrame) -> DataFrame:
     """Per fetched file: fetch time, lines, times loaded, locations and twice-listed lines."""
+    # Whole files are dealt out to as many tasks as the feed needs, so no task's groups grow with it.
+    lines = cases.select("fetch_id", "row_no", "location", "fetched_at")
+    dealt = lines.repartition(lines.count() // ROWS_PER_TASK + 1, "fetch_id")
     # Copies of a line share every value, so grouping on them all keeps one row per line.
-    per_line = cases.groupBy("fetch_id", "row_no", "location", "fetched_at").agg(
+    per_line = dealt.groupBy("fetch_id", "row_no", "location", "fetched_at").agg(
         F.count(F.lit(1)).alias("n"))
-    per_file = per_line.groupBy("fetch_id").agg(
+    per_name = per_line.groupBy("fetch_id", "location").agg(
+        F.max("fetched_at").alias("fetched_at"), F.count(F.lit(1)).alias("lines"),
+        F.sum("n").alias("n"))
+    per_file = per_name.groupBy("fetch_id").agg(
         F.max("fetched_at").alias("fetched_at"),
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("lines").alias("lines"),
         F.sum("n").alias("_rows"),
-        F.countDistinct("location").alias("locations"))
+        F.count("location").alias("locations"))
     return per_file.select(
         "fetch_id", "fetched_at", "lines",
         F.expr("_rows div lines").alias("copies"),

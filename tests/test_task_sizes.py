@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 import pytest
 
 from epizone import config
+from epizone.operators import history
 from epizone.operators.dedupe import dedupe_lines
 from epizone.plans import ingest, queries
 from epizone.session import rows_unsorted
@@ -68,6 +69,15 @@ def test_newest_rows_are_kept_without_stream_state(spark, cases, tmp_path):
     assert not (tmp_path / "ck" / "state").exists()
 
 
+def test_files_are_profiled_in_tasks_of_limited_size(cases, monkeypatch):
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 2)
+    profile = history.fetch_profile(cases.union(cases.where("fetch_id = 2").selectExpr(
+        "fetch_id", "row_no + 1 AS row_no", *cases.columns[2:])))
+    assert profile.rdd.getNumPartitions() == 3
+    found = [(r.fetch_id, r.lines, r.copies, r.locations, r.twice_listed) for r in profile.collect()]
+    assert sorted(found) == [(1, 1, 2, 1, 0), (2, 2, 1, 1, 1), (3, 1, 1, 1, 0)]
+
+
 def write_sorts(spark) -> bool:
     """Whether a write into folders, started now, would sort its rows by folder."""
     spark.sql("CREATE TABLE IF NOT EXISTS sorted_writes (v long, k long) USING parquet PARTITIONED BY (k)")
