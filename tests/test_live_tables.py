@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from epizone import config
 from epizone.plans import ingest
@@ -67,3 +68,18 @@ def test_merging_small_files_keeps_every_row_once(spark, tmp_path, monkeypatch):
     assert live.data_files(spark, root).count() == 4 < before
     assert rows_of(live.read_live(spark, root, SCHEMA)) == expected
     assert live.compact(spark, root, SCHEMA) == []
+
+
+def test_appends_and_merges_do_not_sort_rows_by_folder(spark, tmp_path, monkeypatch):
+    root, writes, write = str(tmp_path / "table"), [], DataFrameWriter.parquet
+
+    def noted(self, path, *args, **kwargs):
+        if "/part=" in path:
+            writes.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 0)
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    for continent in ("Asia", "Africa"):
+        live.append_rows(spark.createDataFrame([("x", 1.0, continent)], SCHEMA), root)
+    assert len(live.compact(spark, root, SCHEMA)) == 2
+    assert writes == [True] * 3
