@@ -41,6 +41,16 @@ def test_report_tables_are_read_in_parts_unless_cells_hold_line_breaks(spark, tm
         assert f"multiLine={whole}" in str(spark.sql(f"DESCRIBE EXTENDED {table}").collect())
 
 
+def test_one_partition_gets_rows_that_differ_in_the_last_column_as_lists(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("concat('k', id % 3) AS k", "IF(id < 9, NULL, id / 7) AS v")
+    sent, deal = [], type(rows).repartition
+    monkeypatch.setattr(type(rows), "repartition", lambda df, n: sent.append(df.count()) or deal(df, n))
+    one = files.in_one_partition(rows)
+    assert one.rdd.getNumPartitions() == 1
+    assert one.exceptAll(rows).count() == rows.exceptAll(one).count() == 0
+    assert sent[0] <= 3 * (1 + int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def test_lines_are_dealt_out_before_copies_are_dropped(cases):
     assert dedupe_lines(cases).count() == 3
     assert nothing_grouped_before_the_shuffle(dedupe_lines(cases))
