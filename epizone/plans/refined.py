@@ -153,8 +153,7 @@ def write_reports(spark: SparkSession, trusted: DataFrame, refined_path: str,
         path = report_path(refined_path, name, out_name)
         if name not in ORDERED_REPORTS:  # clusters has a row for each trusted one
             df = files.in_one_partition(df)
-        files.csv_write(df, path, single_file=True, ordered=True)
-        written = files.read_report_csv(spark, path, df.schema).count()
+        written = files.csv_write(df, path, single_file=True, ordered=True)
         status.append((out_name, True, written))
     return status
 

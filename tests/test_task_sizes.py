@@ -9,7 +9,7 @@ import pytest
 from epizone import config
 from epizone.operators import history
 from epizone.operators.dedupe import dedupe_lines
-from epizone.plans import ingest, queries
+from epizone.plans import ingest, queries, refined
 from epizone.session import rows_unsorted
 from epizone.sources import catalog, files
 from epizone.streaming import core, jobs
@@ -41,6 +41,18 @@ def test_report_tables_are_read_in_parts_unless_cells_hold_line_breaks(spark, tm
         assert f"multiLine={whole}" in str(spark.sql(f"DESCRIBE EXTENDED {table}").collect())
 
 
+def test_report_rows_are_counted_without_reading_the_report(spark, tmp_path, monkeypatch):
+    # Made-up names with a line break, for which one task would have to read the whole file.
+    rows = [(f"Two\nlines {i % 20}", "Asia", 0.5 + i % 20 / 50, 100.0 + i % 20, 9.0, i / 7) for i in range(60)]
+    trusted = spark.createDataFrame(rows, "location string, continent string, human_development_index "
+                                    "double, gdp_per_capita double, population_density double, "
+                                    "cases_per_thousand double")
+    monkeypatch.setattr(files, "read_report_csv", None)
+    assert refined.write_reports(spark, trusted, str(tmp_path), ("clusters", "cluster_summary")) == [
+        ("clusters", True, 60), ("cluster_summary", True, 4)]
+    assert files.csv_write(trusted.limit(0), str(tmp_path / "none"), single_file=True) == 0
+
+
 def test_one_partition_gets_rows_that_differ_in_the_last_column_as_lists(spark, monkeypatch):
     rows = spark.range(3000).selectExpr("concat('k', id % 3) AS k", "IF(id < 9, NULL, id / 7) AS v")
     sent, deal = [], type(rows).repartition
