@@ -53,6 +53,19 @@ def test_report_rows_are_counted_without_reading_the_report(spark, tmp_path, mon
     assert files.csv_write(trusted.limit(0), str(tmp_path / "none"), single_file=True) == 0
 
 
+def test_landed_files_are_small_enough_to_be_read_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 2)
+    # Made-up remarks with a line break, for which a file can't be read in parts.
+    lines = [(1, n, datetime(2024, 1, 3, tzinfo=UTC), None, None, "Aland", *[None] * 7, f"two\nlines {n}")
+             for n in range(5)]
+    source, raw = str(tmp_path / "cases"), str(tmp_path / "raw")
+    spark.createDataFrame(lines, config.CASE_REPORTS_SCHEMA).coalesce(1).write.parquet(source)
+    ingest.land_case_file(spark, source, raw, "parquet")
+    landed = ingest.read_raw_cases(spark, raw)
+    assert len(landed.inputFiles()) == 3
+    assert sorted(r.remarks for r in landed.collect()) == [line[-1] for line in lines]
+
+
 def test_one_partition_gets_rows_that_differ_in_the_last_column_as_lists(spark, monkeypatch):
     rows = spark.range(3000).selectExpr("concat('k', id % 3) AS k", "IF(id < 9, NULL, id / 7) AS v")
     sent, deal = [], type(rows).repartition
